@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope import rules
@@ -68,19 +68,32 @@ def tagging_text(*parts: Column) -> Column:
     return F.when((joined == "") | (joined == "N/A"), F.lit(None).cast("string")).otherwise(F.lower(joined))
 
 
-def dictionary_skills(text: Column, terms: Sequence[str]) -> Column:
+def word_tokens(text: Column) -> Column:
+    """Maximal runs of Unicode word characters of ``text``."""
+    return F.regexp_extract_all(text, F.lit(UNICODE + r"\w+"), 0)
+
+
+def context_tokens(text: Column) -> Column:
+    """Tokens of ``text`` as the cue rule sees them (see ``CONTEXT_TOKEN``)."""
+    return F.regexp_extract_all(text, F.lit(UNICODE + CONTEXT_TOKEN), 0)
+
+
+def dictionary_skills(text: Column, terms: Sequence[str], words: Column | None = None) -> Column:
     """Sorted distinct dictionary terms occurring whole-word in lower-cased ``text``.
 
     Each term is tested on its own, with a Unicode word boundary before its first
     and after its last character. Terms made only of word characters are found
-    by intersecting the text's word tokens with them, one pass per row; the other
-    terms (phrases, 'c++', 'node.js') are tested with a cheap substring check
-    followed by a boundary regex.
+    by intersecting the text's word tokens (``words``, computed from ``text``
+    when not given) with them; the other terms (phrases, 'c++', 'node.js') are
+    tested with a cheap substring check followed by a boundary regex. Pass
+    ``text`` and ``words`` as columns of a previous projection so each is
+    computed once per row (``tag_skills`` does this).
     """
     single = sorted({t for t in terms if _WORD.match(t)})
     compound = sorted({t for t in terms if not _WORD.match(t)})
     empty = F.array().cast("array<string>")
-    words = F.regexp_extract_all(text, F.lit(UNICODE + r"\w+"), 0)
+    if words is None:
+        words = word_tokens(text)
     found = F.array_intersect(words, F.array(*[F.lit(t) for t in single])) if single else empty
     if compound:
         hits = [
@@ -91,9 +104,12 @@ def dictionary_skills(text: Column, terms: Sequence[str]) -> Column:
     return F.coalesce(F.array_sort(F.array_distinct(found)), empty)
 
 
-def context_terms(text: Column, cues: Sequence[str] = rules.CONTEXT_CUES) -> Column:
-    """Sorted distinct tokens that directly follow a cue token in ``text``."""
-    tokens = F.regexp_extract_all(text, F.lit(UNICODE + CONTEXT_TOKEN), 0)
+def context_terms(tokens: Column, cues: Sequence[str] = rules.CONTEXT_CUES) -> Column:
+    """Sorted distinct tokens that directly follow a cue token.
+
+    ``tokens`` should be a column holding ``context_tokens`` of the text, so that
+    the look-back inside the lambda reads an array rather than re-tokenizing.
+    """
     cue_array = F.array(*[F.lit(c) for c in cues])
     after_cue = F.filter(
         tokens, lambda t, i: (i > 0) & F.coalesce(F.array_contains(cue_array, F.get(tokens, i - 1)), F.lit(False))
@@ -101,6 +117,32 @@ def context_terms(text: Column, cues: Sequence[str] = rules.CONTEXT_CUES) -> Col
     return F.coalesce(F.array_sort(F.array_distinct(after_cue)), F.array().cast("array<string>"))
 
 
-def extracted_skills(text: Column, terms: Sequence[str], cues: Sequence[str] = rules.CONTEXT_CUES) -> Column:
-    """Union of dictionary skills and cue-following terms, sorted."""
-    return F.array_sort(F.array_union(dictionary_skills(text, terms), context_terms(text, cues)))
+TAG_KINDS = ("dictionary", "context")
+
+
+def tag_skills(
+    df: DataFrame,
+    parts: Sequence[Column],
+    terms: Sequence[str],
+    out: str = "skills",
+    kinds: Sequence[str] = TAG_KINDS,
+    cues: Sequence[str] = rules.CONTEXT_CUES,
+) -> DataFrame:
+    """Add ``out``: dictionary skills and/or cue-following terms of the joined ``parts``.
+
+    The lower-cased text and its token arrays are projected first, so every rule
+    reads them as plain columns and the regexes run once per row.
+    """
+    staged = df.withColumn("_tag_text", tagging_text(*parts))
+    text = F.col("_tag_text")
+    if "dictionary" in kinds:
+        staged = staged.withColumn("_tag_words", word_tokens(text))
+    if "context" in kinds:
+        staged = staged.withColumn("_tag_tokens", context_tokens(text))
+    found = []
+    if "dictionary" in kinds:
+        found.append(dictionary_skills(text, terms, F.col("_tag_words")))
+    if "context" in kinds:
+        found.append(context_terms(F.col("_tag_tokens"), cues))
+    result = found[0] if len(found) == 1 else F.array_sort(F.array_union(found[0], found[1]))
+    return staged.withColumn(out, result).drop("_tag_text", "_tag_words", "_tag_tokens")

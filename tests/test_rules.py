@@ -6,15 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirescope.functions import (
-    context_terms,
     decode_skills,
-    dictionary_skills,
     experience_years,
     feature_label,
     normalize_space,
     salary_bounds,
     standardize_title,
-    tagging_text,
+    tag_skills,
 )
 from hirescope.operators.cleaning import frequent_locations, standardize_locations
 
@@ -179,11 +177,14 @@ def test_location_vectors(spark):
 
 def test_skill_vectors(spark):
     df = _one_column(spark, [c[0] for c in SKILL_CASES])
-    text = tagging_text(F.col("v"))
-    out = df.select("i", dictionary_skills(text, VOCABULARY).alias("d"), context_terms(text).alias("c"))
+    out = tag_skills(df, [F.col("v")], VOCABULARY, out="d", kinds=["dictionary"])
+    out = tag_skills(out, [F.col("v")], [], out="c", kinds=["context"])
     got = {r.i: (r.d, r.c) for r in out.collect()}
     for i, (text_, dic, ctx) in enumerate(SKILL_CASES):
         assert got[i] == (dic, ctx), text_
+    both = {r.i: r.s for r in tag_skills(df, [F.col("v")], VOCABULARY, out="s").collect()}
+    for i, (text_, dic, ctx) in enumerate(SKILL_CASES):
+        assert both[i] == sorted(set(dic) | set(ctx)), text_
 
 
 def test_decode_skills_vectors(spark):
