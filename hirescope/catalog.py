@@ -396,3 +396,158 @@ def upsert_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     postings = ingest_plan.ingest_postings(pages, responses, dictionary_terms(spark, data_dir))
     fetched = ingest_plan.with_fetch_time(postings, pages, responses)
     return ingest_plan.upsert_run(spark, new_work_dir(spark, "upsert"), fetched)
+
+
+# ---------------------------------------------------------------- model job
+
+_FITTED: dict[tuple[str, str], object] = {}
+
+
+def fitted_salary_models(spark: SparkSession, data_dir: str):
+    """Both salary models fitted on the tables in ``data_dir``, once per session."""
+    from hirescope.plans.train import train_salary_models
+
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _FITTED:
+        _FITTED[key] = train_salary_models(processed_postings(spark, data_dir))
+    return _FITTED[key]
+
+
+def _training(spark, data_dir):
+    from hirescope.ml.models import training_set
+
+    return training_set(processed_postings(spark, data_dir))
+
+
+def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model input rows of the salaried postings."""
+    from hirescope.ml.features import select_features as select
+
+    return select(processed_postings(spark, data_dir))
+
+
+def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train/test membership of each salaried posting."""
+    from hirescope.ml.features import split_train_test as split
+
+    return split(select_features(spark, data_dir)).select("seq", "is_test")
+
+
+def impute_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categorical features with missing values as 'missing'."""
+    from hirescope.ml.features import CATEGORICAL
+    from hirescope.ml.features import impute_categories as impute
+
+    return impute(select_features(spark, data_dir)).select("seq", *CATEGORICAL)
+
+
+def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicator feature of each posting and categorical column."""
+    from hirescope.ml.features import one_hot_long
+
+    ts = _training(spark, data_dir)
+    return one_hot_long(ts.rows, ts.preparation)
+
+
+def impute_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric features with missing values as the training median."""
+    from hirescope.ml.features import impute_medians as impute
+
+    ts = _training(spark, data_dir)
+    return impute(ts.rows, ts.preparation).select("seq", "experience_years", "skills_count")
+
+
+def standardize_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Z-scores of the numeric features with training statistics."""
+    from hirescope.ml.features import standardize_numeric as standardize
+
+    ts = _training(spark, data_dir)
+    return standardize(ts.rows, ts.preparation).select("seq", "experience_years_z", "skills_count_z")
+
+
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-zero feature vector entries of each salaried posting."""
+    from hirescope.ml.features import assembled_long
+
+    ts = _training(spark, data_dir)
+    return assembled_long(ts.rows, ts.preparation)
+
+
+def _test_predictions(spark, data_dir, name):
+    from hirescope.ml.models import score
+
+    fitted = fitted_salary_models(spark, data_dir)
+    return score(fitted.models[name], fitted.training.test, name).select("seq", "salary_avg", "prediction")
+
+
+def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest predictions of the test rows."""
+    return _test_predictions(spark, data_dir, "random_forest")
+
+
+def fit_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted-trees predictions of the test rows."""
+    return _test_predictions(spark, data_dir, "gradient_boosting")
+
+
+def _scored_all(spark, data_dir):
+    from hirescope.ml.models import score
+
+    fitted = fitted_salary_models(spark, data_dir)
+    out = None
+    for name, model in fitted.models.items():
+        part = score(model, fitted.training.rows, name)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def score_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of both models for every salaried posting."""
+    return _scored_all(spark, data_dir).select("model", "seq", "prediction")
+
+
+def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and predicted salary of every salaried posting, with the actual range."""
+    scored = _scored_all(spark, data_dir)
+    rows = select_features(spark, data_dir)
+    bounds = rows.select(F.struct(F.min("salary_avg").alias("lo"), F.max("salary_avg").alias("hi"))).scalar()
+    return scored.select(
+        "model", "seq", "salary_avg", "prediction", bounds.getField("lo").alias("actual_min"), bounds.getField("hi").alias("actual_max")
+    )
+
+
+def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impurity importance of every feature of both fitted models."""
+    from hirescope.ml.models import feature_importances as importances
+
+    fitted = fitted_salary_models(spark, data_dir)
+    return importances(spark, fitted.models, fitted.training.preparation)
+
+
+def persist_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of both models after saving and loading them."""
+    from hirescope.ml.models import load_models, save_models, score
+
+    fitted = fitted_salary_models(spark, data_dir)
+    folder = new_work_dir(spark, "models")
+    save_models(fitted.models, folder)
+    loaded = load_models(spark, folder)
+    out = None
+    for name, model in loaded.items():
+        part = score(model, fitted.training.rows, name).select("model", "seq", "prediction")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def train_salary_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model job's held-out metrics; models and importances are saved too."""
+    from hirescope.ml.models import feature_importances as importances
+    from hirescope.ml.models import persist_importances, save_models
+    from hirescope.plans.train import held_out_metrics
+
+    fitted = fitted_salary_models(spark, data_dir)
+    folder = new_work_dir(spark, "training")
+    save_models(fitted.models, f"{folder}/models")
+    persist_importances(importances(spark, fitted.models, fitted.training.preparation), f"{folder}/importances")
+    held_out_metrics(fitted).write.parquet(f"{folder}/metrics")
+    return spark.read.parquet(f"{folder}/metrics")
