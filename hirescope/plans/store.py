@@ -50,12 +50,21 @@ class VersionedStore:
             return None
         return self.spark.read.parquet(f"{self.root}/v-{version:06d}/{name}")
 
-    def commit(self, tables: dict[str, DataFrame]) -> int:
-        """Write ``tables`` as the next version and mark it committed."""
+    def commit(self, tables: dict) -> int:
+        """Write ``tables`` as the next version and mark it committed.
+
+        A value may also be a function of the paths written so far, returning
+        the frame to write; later tables can so be derived from earlier ones
+        after they are stored, instead of recomputing their plans.
+        """
         existing = self._versions()
         version = (existing[-1][0] + 1) if existing else 1
         folder = f"{self.root}/v-{version:06d}"
+        written: dict[str, str] = {}
         for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+            if callable(df):
+                df = df(written)
+            written[name] = f"{folder}/{name}"
+            df.write.mode("errorifexists").parquet(written[name])
         self.spark.createDataFrame([(version,)], "version int").coalesce(1).write.parquet(f"{folder}/{MARKER}")
         return version
