@@ -551,3 +551,14 @@ def train_salary_models(spark: SparkSession, data_dir: str) -> DataFrame:
     persist_importances(importances(spark, fitted.models, fitted.training.preparation), f"{folder}/importances")
     held_out_metrics(fitted).write.parquet(f"{folder}/metrics")
     return spark.read.parquet(f"{folder}/metrics")
+
+
+def salary_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report job over the processed postings; lists the chart tables written."""
+    from hirescope.plans.insights import run_insights
+
+    processed = processed_postings(spark, data_dir).persist()
+    try:
+        return run_insights(spark, processed, load_table(spark, data_dir, "title_field"), new_work_dir(spark, "insights"))
+    finally:
+        processed.unpersist()
