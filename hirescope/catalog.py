@@ -562,3 +562,8 @@ def salary_insights(spark: SparkSession, data_dir: str) -> DataFrame:
         return run_insights(spark, processed, load_table(spark, data_dir, "title_field"), new_work_dir(spark, "insights"))
     finally:
         processed.unpersist()
+
+
+def company_repost_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each employer's loaded rows that are reposts of an earlier row."""
+    return summaries.company_repost_rate(loaded_postings(spark, data_dir))

@@ -86,3 +86,19 @@ def cleaning_funnel(loaded: DataFrame) -> DataFrame:
         F.col("n_complete").cast("long"),
         F.col("n_salaried").cast("long"),
     )
+
+
+def company_repost_rate(loaded: DataFrame) -> DataFrame:
+    """Per employer: loaded rows, reposts among them, and the repost share.
+
+    A repost repeats the title, company and description of an earlier row. The
+    rows are first counted per repost key and then per employer, both with
+    map-side combining, so an employer holding a tenth of the feed is reduced
+    to one row per key and task before either shuffle. Null company is a group.
+    """
+    keys = loaded.groupBy(*DEDUPE_KEYS).agg(F.count(F.lit(1)).alias("_copies"))
+    per_company = keys.groupBy("company").agg(
+        F.sum("_copies").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("_first")
+    )
+    reposts = (F.col("n_rows") - F.col("_first")).cast("long")
+    return per_company.select("company", "n_rows", reposts.alias("n_reposts"), (reposts / F.col("n_rows")).alias("repost_share"))

@@ -471,6 +471,12 @@ EXTRACT_SKILLS = _with(_TEXT, _DICT, _CONTEXT) + """
 SELECT seq, list_sort(list_distinct(list_concat(coalesce(d.skills, []::VARCHAR[]), coalesce(c.terms, []::VARCHAR[])))) AS skills
 FROM dict d JOIN ctx c USING (seq)"""
 
+COMPANY_REPOST_RATE = _with(LOADED) + """
+SELECT company, count(*) AS n_rows, count(*) - count(DISTINCT (job_title, company, description)) AS n_reposts,
+       (count(*) - count(DISTINCT (job_title, company, description))) / count(*) AS repost_share
+FROM (SELECT job_title, company, description FROM loaded)
+GROUP BY company"""
+
 # Query name to its reference SQL.
 BY_QUERY = {
     "read_postings": READ_POSTINGS,
@@ -518,4 +524,5 @@ BY_QUERY = {
     "tag_dictionary_skills": TAG_DICTIONARY_SKILLS,
     "tag_context_terms": TAG_CONTEXT_TERMS,
     "extract_skills": EXTRACT_SKILLS,
+    "company_repost_rate": COMPANY_REPOST_RATE,
 }

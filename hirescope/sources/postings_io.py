@@ -66,11 +66,17 @@ def write_postings_csv(df: DataFrame, path: str, mode: str = "errorifexists") ->
         .option("quote", '"')
         .option("escape", '"')
         .option("quoteAll", "false")
+        .option("nullValue", "")
         .option("emptyValue", '""')
         .csv(path)
     )
 
 
+# Reader setting for unquoted empty fields: a value no cell holds, so that only
+# those fields (written for null) read as null while a quoted "" reads as ''.
+_UNQUOTED_EMPTY = "\u0000"
+
+
 def read_postings_csv(spark: SparkSession, path: str, schema_: StructType) -> DataFrame:
     """Read a CSV written by ``write_postings_csv`` exactly as it was written."""
     return (
@@ -79,6 +85,7 @@ def read_postings_csv(spark: SparkSession, path: str, schema_: StructType) -> Da
         .option("multiLine", "true")
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", _UNQUOTED_EMPTY)
         .option("emptyValue", "")
         .csv(path)
     )
