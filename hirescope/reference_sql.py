@@ -477,6 +477,54 @@ SELECT company, count(*) AS n_rows, count(*) - count(DISTINCT (job_title, compan
 FROM (SELECT job_title, company, description FROM loaded)
 GROUP BY company"""
 
+# ---------------------------------------------------------------- model input
+
+_MODEL_ROWS = """
+features AS (
+  SELECT seq, salary_avg, standardized_title, standardized_location, company_size, experience_years, skills_count, skills
+  FROM processed WHERE salary_avg IS NOT NULL
+),
+split AS (
+  SELECT *, ('0x' || substr(md5('split:' || CAST(seq AS VARCHAR)), 1, 8))::BIGINT % 10000 < 2000 AS is_test FROM features
+),
+imputed AS (
+  SELECT seq, is_test, coalesce(standardized_title, 'missing') AS standardized_title,
+         coalesce(standardized_location, 'missing') AS standardized_location, coalesce(company_size, 'missing') AS company_size,
+         experience_years, skills_count
+  FROM split
+),
+medians AS (
+  SELECT CAST(median(experience_years) AS DOUBLE) AS m_exp, CAST(median(skills_count) AS DOUBLE) AS m_sk
+  FROM split WHERE NOT is_test
+),
+filled AS (
+  SELECT s.seq, s.is_test, coalesce(CAST(s.experience_years AS DOUBLE), m.m_exp) AS experience_years,
+         coalesce(CAST(s.skills_count AS DOUBLE), m.m_sk) AS skills_count
+  FROM split s, medians m
+),
+moments AS (
+  SELECT avg(experience_years) AS mu_exp, stddev_pop(experience_years) AS sd_exp,
+         avg(skills_count) AS mu_sk, stddev_pop(skills_count) AS sd_sk
+  FROM filled WHERE NOT is_test
+)"""
+_MODEL = (*_PROCESSED, _MODEL_ROWS)
+
+SELECT_FEATURES = _with(*_MODEL) + "SELECT * FROM features"
+SPLIT_TRAIN_TEST = _with(*_MODEL) + "SELECT seq, is_test FROM split"
+IMPUTE_CATEGORIES = _with(*_MODEL) + "SELECT seq, standardized_title, standardized_location, company_size FROM imputed"
+IMPUTE_MEDIANS = _with(*_MODEL) + "SELECT seq, experience_years, skills_count FROM filled"
+STANDARDIZE_NUMERIC = _with(*_MODEL) + """
+SELECT f.seq,
+       CASE WHEN m.sd_exp > 0 THEN (f.experience_years - m.mu_exp) / m.sd_exp ELSE f.experience_years - m.mu_exp END AS experience_years_z,
+       CASE WHEN m.sd_sk > 0 THEN (f.skills_count - m.mu_sk) / m.sd_sk ELSE f.skills_count - m.mu_sk END AS skills_count_z
+FROM filled f, moments m"""
+ONE_HOT = _with(*_MODEL) + " UNION ALL ".join(
+    f"""
+SELECT i.seq, '{c}' AS "column", CASE WHEN t.v IS NOT NULL THEN '{c}_' || i.{c} END AS feature
+FROM imputed i LEFT JOIN (SELECT DISTINCT {c} AS v FROM imputed WHERE NOT is_test) t ON i.{c} = t.v"""
+    for c in ("standardized_title", "standardized_location", "company_size")
+)
+
 # Query name to its reference SQL.
 BY_QUERY = {
     "read_postings": READ_POSTINGS,
@@ -525,4 +573,10 @@ BY_QUERY = {
     "tag_context_terms": TAG_CONTEXT_TERMS,
     "extract_skills": EXTRACT_SKILLS,
     "company_repost_rate": COMPANY_REPOST_RATE,
+    "select_features": SELECT_FEATURES,
+    "split_train_test": SPLIT_TRAIN_TEST,
+    "impute_categories": IMPUTE_CATEGORIES,
+    "impute_medians": IMPUTE_MEDIANS,
+    "standardize_numeric": STANDARDIZE_NUMERIC,
+    "one_hot": ONE_HOT,
 }

@@ -28,13 +28,13 @@ def shared_dir(spark: SparkSession) -> str:
         return conf.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
+        # The context appends a unique folder to the configured one.
         return os.path.dirname(current.rstrip("/"))
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
     folder = tempfile.mkdtemp(prefix="hirescope-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
