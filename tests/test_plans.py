@@ -30,20 +30,20 @@ def _plan(df) -> str:
 
 
 def _unbounded_windows(plan: str) -> list[str]:
-    """Windows without a partition key whose input is not a limit."""
+    """Moves of whole inputs to one partition that are not bounded first.
+
+    A single-partition exchange is fine above a partial aggregate (one row per
+    task) or a limit; above anything else it sends all rows to one task, which
+    is what an unpartitioned window over postings does.
+    """
     lines = plan.splitlines()
     bad = []
     for i, line in enumerate(lines):
-        if "Window [" not in line or ", [], [" not in line:
+        if "Exchange SinglePartition" not in line:
             continue
-        depth = len(line) - len(line.lstrip(" :+-"))
-        below = []
-        for nxt in lines[i + 1 :]:
-            if len(nxt) - len(nxt.lstrip(" :+-")) <= depth:
-                break
-            below.append(nxt)
-        if not any(n in b for b in below for n in LIMIT_NODES):
-            bad.append(line.strip())
+        child = lines[i + 1] if i + 1 < len(lines) else ""
+        if not any(n in child for n in ("HashAggregate", "SortAggregate", "ObjectHashAggregate", *LIMIT_NODES)):
+            bad.append(child.strip())
     return bad
 
 
