@@ -358,6 +358,7 @@ def _box_query(group: str, out_name: str, source: str = "salaried_rows", extra=(
 
 SALARY_BOX_BY_TITLE = _box_query("standardized_title", "standardized_title")
 SALARY_BOX_BY_LOCATION = _box_query("standardized_location", "standardized_location")
+SALARY_BOX_BY_COMPANY_SIZE = _box_query("company_size", "company_size")
 FIELD_SALARY_BOX = _box_query(
     "field", "field", "assigned_salaried",
     ("""
@@ -525,6 +526,33 @@ FROM imputed i LEFT JOIN (SELECT DISTINCT {c} AS v FROM imputed WHERE NOT is_tes
     for c in ("standardized_title", "standardized_location", "company_size")
 )
 
+ASSEMBLE_FEATURES = _with(*_PROCESSED, _EXPLODED, _MODEL_ROWS) + """
+, layout AS (
+  SELECT feature, CAST(row_number() OVER (ORDER BY grp, name) - 1 AS INTEGER) AS position FROM (
+    SELECT 0 AS grp, '' AS name, 'experience_years_z' AS feature
+    UNION ALL SELECT 1, '', 'skills_count_z'
+    UNION ALL SELECT DISTINCT 2, standardized_title, 'standardized_title_' || standardized_title FROM imputed WHERE NOT is_test
+    UNION ALL SELECT DISTINCT 3, standardized_location, 'standardized_location_' || standardized_location FROM imputed WHERE NOT is_test
+    UNION ALL SELECT DISTINCT 4, company_size, 'company_size_' || company_size FROM imputed WHERE NOT is_test
+    UNION ALL SELECT DISTINCT 5, 'skill_' || replace(skill, ' ', '_'), 'skill_' || replace(skill, ' ', '_') FROM vocabulary
+  )
+),
+z AS (
+  SELECT f.seq,
+         CASE WHEN m.sd_exp > 0 THEN (f.experience_years - m.mu_exp) / m.sd_exp ELSE f.experience_years - m.mu_exp END AS ez,
+         CASE WHEN m.sd_sk > 0 THEN (f.skills_count - m.mu_sk) / m.sd_sk ELSE f.skills_count - m.mu_sk END AS sz
+  FROM filled f, moments m
+),
+entries AS (
+  SELECT seq, 'experience_years_z' AS feature, ez AS value FROM z WHERE ez <> 0
+  UNION ALL SELECT seq, 'skills_count_z', sz FROM z WHERE sz <> 0
+  UNION ALL SELECT seq, 'standardized_title_' || standardized_title, 1.0 FROM imputed
+  UNION ALL SELECT seq, 'standardized_location_' || standardized_location, 1.0 FROM imputed
+  UNION ALL SELECT seq, 'company_size_' || company_size, 1.0 FROM imputed
+  UNION ALL SELECT DISTINCT seq, 'skill_' || replace(s, ' ', '_'), 1.0 FROM (SELECT seq, unnest(skills) AS s FROM features)
+)
+SELECT e.seq, l.position, e.feature, e.value FROM entries e JOIN layout l USING (feature)"""
+
 # Query name to its reference SQL.
 BY_QUERY = {
     "read_postings": READ_POSTINGS,
@@ -579,4 +607,6 @@ BY_QUERY = {
     "impute_medians": IMPUTE_MEDIANS,
     "standardize_numeric": STANDARDIZE_NUMERIC,
     "one_hot": ONE_HOT,
+    "salary_box_by_company_size": SALARY_BOX_BY_COMPANY_SIZE,
+    "assemble_features": ASSEMBLE_FEATURES,
 }
