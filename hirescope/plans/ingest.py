@@ -128,6 +128,11 @@ def upsert_run(spark: SparkSession, store: str, fetched: DataFrame) -> DataFrame
     pointer to it, so a stopped run leaves the previous version in force.
     """
     versions = VersionedStore(spark, store)
+    # The run is staged once, so extraction is not repeated for the state and
+    # the page list; the staging folder is made and removed by this run.
+    staging = versions.staging_path()
+    fetched.write.parquet(staging)
+    fetched = spark.read.parquet(staging)
     current = versions.read("state")
     seen = versions.read("pages")
     run_pages = fetched.select("source", "page_id").distinct()
@@ -139,6 +144,7 @@ def upsert_run(spark: SparkSession, store: str, fetched: DataFrame) -> DataFrame
     state = incoming if current is None else merge_upsert_states(current, incoming)
     pages_seen = run_pages if seen is None else seen.unionByName(run_pages)
     versions.commit({"state": state, "pages": pages_seen})
+    versions.remove_staging(staging)
     return upsert_view(versions.read("state"))
 
 

@@ -9,6 +9,7 @@ writes the next version. Nothing is ever deleted.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,3 +69,15 @@ class VersionedStore:
             df.write.mode("errorifexists").parquet(written[name])
         self.spark.createDataFrame([(version,)], "version int").coalesce(1).write.parquet(f"{folder}/{MARKER}")
         return version
+
+    def staging_path(self) -> str:
+        """A new folder for input staged by one run; not a version."""
+        return f"{self.root}/staging-{uuid.uuid4().hex[:12]}"
+
+    def remove_staging(self, path: str) -> None:
+        """Remove a staging folder made by ``staging_path`` in this run."""
+        if not path.startswith(f"{self.root}/staging-"):
+            raise ValueError(f"{path} is not a staging folder of this store")
+        jvm = self.spark.sparkContext._jvm
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)

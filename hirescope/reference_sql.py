@@ -553,6 +553,45 @@ entries AS (
 )
 SELECT e.seq, l.position, e.feature, e.value FROM entries e JOIN layout l USING (feature)"""
 
+_API_ITEMS = f"""
+api_items AS (
+  SELECT page_id, CAST(pos AS INTEGER) AS position, json_extract(items, '$[' || pos || '].MatchedObjectDescriptor') AS d
+  FROM (
+    SELECT page_id, items, unnest(generate_series(0, CAST(json_array_length(items) AS BIGINT) - 1)) AS pos
+    FROM (
+      SELECT page_id, json_extract(body, '$.SearchResult.SearchResultItems') AS items
+      FROM api_responses WHERE status = 200 AND body IS NOT NULL AND json_valid(body)
+    ) WHERE items IS NOT NULL AND json_type(items) = 'ARRAY'
+  )
+),
+api_fields AS (
+  SELECT page_id, position, page_id * 1000000 + position AS key,
+         json_extract_string(d, '$.PositionTitle') AS title, json_extract_string(d, '$.OrganizationName') AS org,
+         json_extract_string(d, '$.PositionID') AS pid, json_extract_string(d, '$.PublicationStartDate') AS published,
+         json_extract_string(d, '$.QualificationSummary') AS qual, json_extract_string(d, '$.ApplyURI[0]') AS uri,
+         json_extract_string(d, '$.PositionLocation[0].LocationCity') AS city,
+         json_extract_string(d, '$.PositionLocation[0].LocationState') AS state,
+         json_extract_string(d, '$.PositionRemuneration[0].MinimumRange') AS lo,
+         json_extract_string(d, '$.PositionRemuneration[0].MaximumRange') AS hi,
+         json_extract_string(d, '$.PositionRemuneration[0].RateIntervalCode') AS rate,
+         json_extract_string(d, '$.UserArea.Details.JobSummary') AS job_summary
+  FROM api_items
+),
+texts AS (
+  SELECT key AS seq, CASE WHEN concat_ws(' ', title, qual, job_summary) IN ('', 'N/A') THEN NULL
+                          ELSE lower(concat_ws(' ', title, qual, job_summary)) END AS text
+  FROM api_fields
+)"""
+FLATTEN_API_POSTINGS = _with(_API_ITEMS, _DICT, _CONTEXT) + """
+SELECT f.page_id, f.position, f.title AS job_title,
+       CASE WHEN f.org IS NOT NULL THEN f.org || ' (U.S. Federal Government)' END AS company,
+       CASE WHEN coalesce(f.city, '') <> '' AND coalesce(f.state, '') <> '' THEN f.city || ', ' || f.state END AS location,
+       CASE WHEN coalesce(f.lo, '') <> '' AND coalesce(f.hi, '') <> '' THEN concat_ws(' ', '$' || f.lo || ' - $' || f.hi, f.rate) END AS salary,
+       f.uri AS url, f.published AS posted_date, f.pid AS job_id,
+       CASE WHEN coalesce(f.qual, '') <> '' THEN substr(f.qual, 1, 200) || '...' END AS description,
+       list_sort(list_distinct(list_concat(coalesce(d.skills, []::VARCHAR[]), coalesce(c.terms, []::VARCHAR[])))) AS skills
+FROM api_fields f JOIN dict d ON d.seq = f.key JOIN ctx c ON c.seq = f.key"""
+
 # Query name to its reference SQL.
 BY_QUERY = {
     "read_postings": READ_POSTINGS,
@@ -609,4 +648,5 @@ BY_QUERY = {
     "one_hot": ONE_HOT,
     "salary_box_by_company_size": SALARY_BOX_BY_COMPANY_SIZE,
     "assemble_features": ASSEMBLE_FEATURES,
+    "flatten_api_postings": FLATTEN_API_POSTINGS,
 }
