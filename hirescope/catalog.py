@@ -409,7 +409,8 @@ def fitted_salary_models(spark: SparkSession, data_dir: str):
 
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _FITTED:
-        _FITTED[key] = train_salary_models(processed_postings(spark, data_dir))
+        staging = new_work_dir(spark, "model-rows")
+        _FITTED[key] = train_salary_models(processed_postings(spark, data_dir), staging=staging)
     return _FITTED[key]
 
 

@@ -97,9 +97,17 @@ class TrainingSet:
     preparation: Preparation
 
 
-def training_set(processed: DataFrame) -> TrainingSet:
-    """Select features, split, and fit the preparation on the training rows only."""
+def training_set(processed: DataFrame, staging: str | None = None) -> TrainingSet:
+    """Select features, split, and fit the preparation on the training rows only.
+
+    With ``staging`` (a new folder in shared storage) the split rows are written
+    once and read back, so fitting, scoring and evaluation scan a stored table
+    instead of re-running the cleaning plan for every pass.
+    """
     rows = split_train_test(select_features(processed))
+    if staging is not None:
+        rows.write.parquet(staging)
+        rows = processed.sparkSession.read.parquet(staging)
     train = rows.filter(~F.col("is_test"))
     test = rows.filter(F.col("is_test"))
     vocabulary = [r.feature for r in skill_features(skill_vocabulary(processed)).select("feature").collect()]
@@ -110,15 +118,22 @@ def fit_model(ts: TrainingSet, name: str, params: ModelParams | None = None) ->
     """Fit one salary model on the training rows.
 
     The training rows are cached for the duration of the fit (tree learners scan
-    them once per level or round) and a checkpoint folder is set so that long
-    boosting runs cut their lineage.
+    them once per level or round), spread over at least one partition per core
+    so every core works on each pass (small inputs arrive coalesced into a few
+    partitions), and a checkpoint folder is set so that long boosting runs cut
+    their lineage.
     """
     params = params or ModelParams()
-    ensure_checkpoint_dir(ts.train.sparkSession)
+    spark = ts.train.sparkSession
+    ensure_checkpoint_dir(spark)
     n_train = ts.train.count()
     if n_train < MIN_TRAINING_ROWS:
         log.warning("only %d salaried training rows; the salary model will be unreliable", n_train)
-    train = ts.train.persist()
+    train = ts.train
+    parallelism = spark.sparkContext.defaultParallelism
+    if train.rdd.getNumPartitions() < parallelism:
+        train = train.repartition(parallelism, "seq")
+    train = train.persist()
     try:
         pipeline = Pipeline(stages=[*preparation_stages(ts.preparation), regressor(name, params)])
         return pipeline.fit(train)

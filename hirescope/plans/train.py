@@ -34,9 +34,14 @@ class FittedSalaryModels:
     models: dict[str, PipelineModel]
 
 
-def train_salary_models(processed: DataFrame, params: ModelParams | None = None, names=MODEL_NAMES) -> FittedSalaryModels:
-    """Fit every named model on the same training set and preparation."""
-    ts = training_set(processed)
+def train_salary_models(
+    processed: DataFrame, params: ModelParams | None = None, names=MODEL_NAMES, staging: str | None = None
+) -> FittedSalaryModels:
+    """Fit every named model on the same training set and preparation.
+
+    ``staging`` is an optional new shared folder for the split model rows.
+    """
+    ts = training_set(processed, staging)
     return FittedSalaryModels(ts, {name: fit_model(ts, name, params) for name in names})
 
 
@@ -55,7 +60,7 @@ def held_out_metrics(fitted: FittedSalaryModels) -> DataFrame:
 
 def run_training(spark: SparkSession, processed: DataFrame, output_dir: str, params: ModelParams | None = None) -> dict[str, str]:
     """Run the model job and write models, importances and metrics under ``output_dir``."""
-    fitted = train_salary_models(processed, params)
+    fitted = train_salary_models(processed, params, staging=f"{output_dir}/model_rows")
     paths = {"models": f"{output_dir}/models", "importances": f"{output_dir}/importances", "metrics": f"{output_dir}/metrics"}
     save_models(fitted.models, paths["models"])
     importances = feature_importances(spark, fitted.models, fitted.training.preparation)
