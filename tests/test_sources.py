@@ -80,6 +80,7 @@ def _response(items, status=200):
 
 
 def test_api_items(spark):
+    # Made-up listing items; page 4 holds deliberately truncated JSON.
     long_summary = "x" * 210 + " python"
     good = {
         "PositionID": "P1", "PositionTitle": "Analyst", "OrganizationName": "Agency",
@@ -145,6 +146,7 @@ def test_json_round_trip_keeps_nulls_and_arrays(spark, tmp_path):
 
 
 def test_read_postings_csv_null_tokens_are_exact(spark, tmp_path):
+    # A made-up collected file with quoted newlines, doubled quotes and null tokens.
     path = tmp_path / "raw.csv"
     path.write_text(
         "seq,source,job_title,company,location,salary,description,skills,posted_date,url,job_id\n"
