@@ -5,6 +5,7 @@ Collected rows land as Parquet files; a file stream hands each micro-batch to
 
 * reposts are resolved across batches: a key's row with the smallest ``seq``
   wins, also when it arrives after a later copy (the later one is removed);
+  only stored rows sharing a key with the batch are deduplicated again;
 * location frequencies are recounted over the merged clean rows, so earlier
   rows switch to their raw location once it becomes frequent;
 * the processed table is derived from the merged clean rows.
@@ -18,8 +19,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from functools import reduce
+
+from pyspark.sql import functions as F
+
 from hirescope import schema
-from hirescope.operators.cleaning import clean_postings, derive_columns, null_tokens
+from hirescope.operators.cleaning import DEDUPE_KEYS, clean_postings, dedupe_postings, derive_columns, null_tokens
 from hirescope.plans.store import VersionedStore
 
 PROCESSED_KEY_COLUMNS = [
@@ -34,6 +39,22 @@ PROCESSED_KEY_COLUMNS = [
 ]
 
 
+def merge_clean(current: DataFrame, incoming_clean: DataFrame, keys=DEDUPE_KEYS) -> DataFrame:
+    """Stored clean rows updated with a batch of clean rows; smallest seq per key wins.
+
+    Only the stored rows whose repost key occurs in the batch are deduplicated
+    again, together with the batch. The rest pass through a null-safe anti join
+    against the batch's keys, which adaptive execution broadcasts when the batch
+    is small, so a small batch costs a scan and a write of the stored rows but
+    no shuffle of them.
+    """
+    batch_keys = incoming_clean.select(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)])
+    same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_key_{i}")) for i, k in enumerate(keys)])
+    untouched = current.join(batch_keys, same_key, "left_anti")
+    touched = current.join(batch_keys, same_key, "left_semi")
+    return untouched.unionByName(dedupe_postings(touched.unionByName(incoming_clean)))
+
+
 class IncrementalCleaner:
     """Stored clean state under ``root``: clean rows, processed rows, applied batches."""
 
@@ -49,9 +70,9 @@ class IncrementalCleaner:
         """Merge one batch of collected rows; a batch already applied is skipped."""
         if batch_id in self.applied_batches():
             return
-        incoming = null_tokens(batch.select(*schema.RAW_COLUMNS))
+        incoming = clean_postings(null_tokens(batch.select(*schema.RAW_COLUMNS)))
         current = self.store.read("clean")
-        merged = clean_postings(incoming if current is None else current.unionByName(incoming))
+        merged = incoming if current is None else merge_clean(current, incoming)
         batches = self.spark.createDataFrame([(batch_id,)], "batch_id long")
         done = self.store.read("batches")
         spark = self.spark
