@@ -137,8 +137,11 @@ def assign_company_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocess_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The processed posting table."""
-    return processed_postings(spark, data_dir)
+    """The clean job: writes the processed table, its wide skill export and the funnel."""
+    from hirescope.plans.preprocess import run_preprocess
+
+    out = run_preprocess(spark, f"{data_dir.rstrip('/')}/raw_postings.parquet", new_work_dir(spark, "clean"))
+    return spark.read.parquet(out.processed)
 
 
 def salaried(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +158,10 @@ def skill_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skill_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """0/1 flag per processed posting and skill feature."""
-    return skills.skill_flags(processed_postings(spark, data_dir))
+    """0/1 flag per processed posting and skill feature; the wide form is exported too."""
+    processed = processed_postings(spark, data_dir)
+    skills.wide_skill_flags(processed).write.parquet(new_work_dir(spark, "skill-flags-wide"))
+    return skills.skill_flags(processed)
 
 
 def label_features(spark: SparkSession, data_dir: str) -> DataFrame:

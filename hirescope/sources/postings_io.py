@@ -15,6 +15,8 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 SKILL_SEPARATOR = ", "
 
@@ -55,7 +57,8 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 def write_postings_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write postings as CSV with header; array columns are joined by ', '.
 
-    Fields holding separators, quotes or newlines are quoted, quotes doubled.
+    Fields holding separators, quotes or newlines are quoted, quotes doubled;
+    leading and trailing white space is kept.
     Null is written as an empty unquoted field and '' as '""', so both survive a
     round trip. An empty input still writes a header.
     """
@@ -66,6 +69,8 @@ def write_postings_csv(df: DataFrame, path: str, mode: str = "errorifexists") ->
         .option("quote", '"')
         .option("escape", '"')
         .option("quoteAll", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("nullValue", "")
         .option("emptyValue", '""')
         .csv(path)
@@ -85,6 +90,8 @@ def read_postings_csv(spark: SparkSession, path: str, schema_: StructType) -> Da
         .option("multiLine", "true")
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("nullValue", _UNQUOTED_EMPTY)
         .option("emptyValue", "")
         .csv(path)

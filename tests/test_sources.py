@@ -164,3 +164,25 @@ def test_conform_renames_and_nulls_exact_na(spark):
     assert len(out) == 2 and len({r.seq for r in out}) == 2
     assert out[0].company is None and out[0].location == "n/a" and out[0].job_title == "T" and out[0].description == "S"
     assert [f.name for f in conform_postings(spark.createDataFrame(rows, schema.SCRAPED_POSTINGS)).schema.fields] == schema.CONFORMED_COLUMNS
+
+
+def test_whole_table_round_trips_equal_conformed_rows(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        folder = os.path.join(data_root, "sf0.001")
+    conformed = conform_postings(spark.read.parquet(os.path.join(folder, "scraped_postings.parquet"))).persist()
+    write_postings_csv(conformed, str(tmp_path / "csv"))
+    write_postings_json(conformed, str(tmp_path / "json"))
+    as_text = conformed.withColumn("skills", F.array_join("skills", ", "))
+    csv_back = read_postings_csv(spark, str(tmp_path / "csv"), schema.RAW_POSTINGS)
+    json_back = read_postings_json(spark, str(tmp_path / "json"), schema.CONFORMED_POSTINGS)
+    assert csv_back.exceptAll(as_text).count() == 0 and as_text.exceptAll(csv_back).count() == 0
+    assert json_back.exceptAll(conformed).count() == 0 and conformed.exceptAll(json_back).count() == 0
+    raw = spark.read.parquet(os.path.join(folder, "raw_postings.parquet"))
+    write_postings_csv(raw, str(tmp_path / "raw"))
+    loaded = read_postings(spark, str(tmp_path / "raw"), fmt="csv")
+    direct = read_postings(spark, os.path.join(folder, "raw_postings.parquet"))
+    assert loaded.exceptAll(direct).count() == 0 and direct.exceptAll(loaded).count() == 0
+    conformed.unpersist()
