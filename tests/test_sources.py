@@ -186,3 +186,9 @@ def test_whole_table_round_trips_equal_conformed_rows(spark, data_root, tmp_path
     direct = read_postings(spark, os.path.join(folder, "raw_postings.parquet"))
     assert loaded.exceptAll(direct).count() == 0 and direct.exceptAll(loaded).count() == 0
     conformed.unpersist()
+
+
+def test_pages_without_job_cards_give_no_rows(spark, small_dir):
+    pages = spark.read.parquet(os.path.join(small_dir, "pages.parquet"))
+    assert pages.count() > 0
+    assert extract_board_cards(pages.select("page_id", "url", "html"), TERMS).count() == 0
