@@ -38,7 +38,3 @@ def stable_hash(salt: str, value: Column) -> Column:
     digest = F.md5(F.concat(F.lit(salt), value.cast("string")))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
 
-
-def join_present(sep: str, *cols: Column) -> Column:
-    """Join the non-null parts with ``sep``; '' when all parts are null."""
-    return F.concat_ws(sep, *cols)

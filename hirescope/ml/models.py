@@ -16,6 +16,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hirescope import schema
 from hirescope.ml.features import (
     TARGET,
     Preparation,
@@ -211,6 +212,6 @@ def load_importances(spark: SparkSession, folder: str) -> DataFrame:
     root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
-        return spark.createDataFrame([], "model string, feature string, importance double")
+        return spark.createDataFrame([], schema.IMPORTANCES)
     stored = spark.read.schema("feature string, importance double, model string").option("basePath", folder).parquet(folder)
     return stored.select("model", "feature", "importance")

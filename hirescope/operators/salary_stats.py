@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from hirescope.operators.common import scalar
 
-BOX_COLUMNS = ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"]
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 WHISKER_IQR = 1.5
 

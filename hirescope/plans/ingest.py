@@ -22,7 +22,6 @@ from hirescope.sources.board import extract_board_cards
 from hirescope.sources.postings_io import write_postings_csv, write_postings_json
 
 BOARD, API = "board", "api"
-SOURCE_RANK = {BOARD: 0, API: 1}
 # Bits of the posting number: source rank, then page id, then card position.
 POSITION_BITS = 16
 PAGE_BITS = 46
@@ -81,7 +80,6 @@ def with_fetch_time(postings: DataFrame, pages: DataFrame, responses: DataFrame)
 
 # Columns of the merged posting table besides its key and fetch statistics.
 UPSERT_VALUES = ["job_title", "company", "location", "salary", "description", "skills", "posted_date", "url"]
-UPSERT_COLUMNS = ["source", "job_id"] + UPSERT_VALUES + ["first_seen", "last_seen", "times_seen"]
 
 
 def upsert_state(fetched: DataFrame) -> DataFrame:

@@ -36,7 +36,6 @@ RAW_POSTINGS = StructType(
     ]
 )
 RAW_COLUMNS = [f.name for f in RAW_POSTINGS.fields]
-TEXT_COLUMNS = [f.name for f in RAW_POSTINGS.fields if f.dataType == _S]
 
 # Saved scraper output, one row per posting, before conforming.
 SCRAPED_POSTINGS = StructType(

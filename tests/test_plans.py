@@ -67,3 +67,20 @@ def test_window_check_catches_a_global_window(spark, small_dir):
     rows = catalog.read_postings(spark, small_dir)
     ranked = rows.withColumn("r", F.row_number().over(Window.orderBy("seq")))
     assert _unbounded_windows(_plan(ranked))
+
+
+def test_dedupe_combines_each_repost_key_before_its_shuffle(spark):
+    from hirescope import schema
+    from hirescope.operators.cleaning import dedupe_postings
+
+    # One repost key holds a third of the rows.
+    rows = [(i, "b", "Hot", "Firm", None, None, "same text") for i in range(300)]
+    rows += [(1000 + i, "b", f"T{i}", "Firm", None, None, f"text {i}") for i in range(600)]
+    full = [r + (None,) * (len(schema.RAW_COLUMNS) - len(r)) for r in rows]
+    df = spark.createDataFrame(full, schema.RAW_POSTINGS).repartition(8)
+    deduped = dedupe_postings(df)
+    lines = _plan(deduped).splitlines()
+    exchanges = [i for i, ln in enumerate(lines) if "Exchange hashpartitioning(job_title" in ln]
+    assert exchanges and all("Aggregate" in lines[i + 1] for i in exchanges)
+    kept = {r.job_title: r.seq for r in deduped.filter("job_title = 'Hot'").collect()}
+    assert kept == {"Hot": 0} and deduped.count() == 601
