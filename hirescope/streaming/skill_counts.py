@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,11 +57,27 @@ def _keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         yield pd.DataFrame(rows, columns=["skill", "delta"])
 
 
+def _first_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the smallest-seq row of each repost key within each Arrow batch."""
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        pdf = batch.to_pandas()
+        first = pdf.sort_values("seq", kind="stable").drop_duplicates(subset=list(DEDUPE_KEYS), keep="first")
+        yield pa.RecordBatch.from_pandas(first, schema=batch.schema, preserve_index=False)
+
+
 def skill_deltas(raw: DataFrame) -> DataFrame:
-    """Streaming skill count changes from a stream of collected posting rows."""
+    """Streaming skill count changes from a stream of collected posting rows.
+
+    Before the shuffle to the per-key state, each input batch keeps only the
+    first row of every repost key it holds (a stateless map-side combine), so a
+    key repeated in a third of a micro-batch sends one row per batch, not all.
+    """
     rows = null_tokens(raw).dropna(subset=list(REQUIRED_COLUMNS))
     keyed = rows.select(*DEDUPE_KEYS, "seq", decode_skills(F.col("skills")).alias("skills"))
-    return keyed.groupBy(*DEDUPE_KEYS).applyInPandasWithState(
+    combined = keyed.mapInArrow(_first_per_key, keyed.schema)
+    return combined.groupBy(*DEDUPE_KEYS).applyInPandasWithState(
         _keep_first, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
