@@ -573,3 +573,13 @@ def salary_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_repost_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each employer's loaded rows that are reposts of an earlier row."""
     return summaries.company_repost_rate(loaded_postings(spark, data_dir))
+
+
+def title_experience_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median required years and share asking for more than five years, per title."""
+    return summaries.title_experience_profile(processed_postings(spark, data_dir))
+
+
+def salary_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary box statistics per collection source, compared exactly."""
+    return salary_stats.salary_box(salaried_postings(spark, data_dir), "source")

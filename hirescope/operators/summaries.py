@@ -102,3 +102,16 @@ def company_repost_rate(loaded: DataFrame) -> DataFrame:
     )
     reposts = (F.col("n_rows") - F.col("_first")).cast("long")
     return per_company.select("company", "n_rows", reposts.alias("n_reposts"), (reposts / F.col("n_rows")).alias("repost_share"))
+
+
+def title_experience_profile(processed: DataFrame, senior_years: int = 5) -> DataFrame:
+    """Per standard title: postings, median required years, share asking for more than ``senior_years``.
+
+    The median is exact; years are small integers, so each group's distinct
+    values stay few however many postings it has.
+    """
+    return processed.groupBy("standardized_title").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.median(F.col("experience_years").cast("double")).alias("median_experience"),
+        (F.count_if(F.col("experience_years") > senior_years) / F.count(F.lit(1))).alias("share_over_five"),
+    )

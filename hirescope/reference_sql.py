@@ -331,18 +331,19 @@ quart AS (
     max(CASE WHEN k = floor(p1) THEN v END) + (p1 - floor(p1)) * (max(CASE WHEN k = ceil(p1) THEN v END) - max(CASE WHEN k = floor(p1) THEN v END)) AS q1,
     max(CASE WHEN k = floor(p2) THEN v END) + (p2 - floor(p2)) * (max(CASE WHEN k = ceil(p2) THEN v END) - max(CASE WHEN k = floor(p2) THEN v END)) AS median,
     max(CASE WHEN k = floor(p3) THEN v END) + (p3 - floor(p3)) * (max(CASE WHEN k = ceil(p3) THEN v END) - max(CASE WHEN k = floor(p3) THEN v END)) AS q3
-  FROM pos JOIN ranked USING (g) GROUP BY pos.g, pos.n, p1, p2, p3
+  FROM pos JOIN ranked r ON pos.g IS NOT DISTINCT FROM r.g GROUP BY pos.g, pos.n, p1, p2, p3
 ),
 whisk AS (
   SELECT q.g, q.n, q.q1, q.median, q.q3,
     least(min(r.v) FILTER (WHERE r.v >= q.q1 - 1.5 * (q.q3 - q.q1)), q.q1) AS whisker_low,
     greatest(max(r.v) FILTER (WHERE r.v <= q.q3 + 1.5 * (q.q3 - q.q1)), q.q3) AS whisker_high
-  FROM quart q JOIN ranked r USING (g) GROUP BY q.g, q.n, q.q1, q.median, q.q3
+  FROM quart q JOIN ranked r ON q.g IS NOT DISTINCT FROM r.g GROUP BY q.g, q.n, q.q1, q.median, q.q3
 ),
 box AS (
   SELECT w.g, w.n, w.q1, w.median, w.q3, w.whisker_low, w.whisker_high,
          count(*) FILTER (WHERE r.v < w.whisker_low OR r.v > w.whisker_high) AS n_outliers
-  FROM whisk w JOIN ranked r USING (g) GROUP BY ALL
+  FROM whisk w JOIN ranked r ON w.g IS NOT DISTINCT FROM r.g
+  GROUP BY w.g, w.n, w.q1, w.median, w.q3, w.whisker_low, w.whisker_high
 )"""
 
 
@@ -592,6 +593,12 @@ SELECT f.page_id, f.position, f.title AS job_title,
        list_sort(list_distinct(list_concat(coalesce(d.skills, []::VARCHAR[]), coalesce(c.terms, []::VARCHAR[])))) AS skills
 FROM api_fields f JOIN dict d ON d.seq = f.key JOIN ctx c ON c.seq = f.key"""
 
+TITLE_EXPERIENCE_PROFILE = _with(*_PROCESSED) + """
+SELECT standardized_title, count(*) AS n, CAST(median(experience_years) AS DOUBLE) AS median_experience,
+       count(*) FILTER (WHERE experience_years > 5) / count(*) AS share_over_five
+FROM processed GROUP BY standardized_title"""
+SALARY_BY_SOURCE = _box_query("source", "source")
+
 # Query name to its reference SQL.
 BY_QUERY = {
     "read_postings": READ_POSTINGS,
@@ -649,4 +656,6 @@ BY_QUERY = {
     "salary_box_by_company_size": SALARY_BOX_BY_COMPANY_SIZE,
     "assemble_features": ASSEMBLE_FEATURES,
     "flatten_api_postings": FLATTEN_API_POSTINGS,
+    "title_experience_profile": TITLE_EXPERIENCE_PROFILE,
+    "salary_by_source": SALARY_BY_SOURCE,
 }
