@@ -583,3 +583,8 @@ def title_experience_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def salary_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary box statistics per collection source, compared exactly."""
     return salary_stats.salary_box(salaried_postings(spark, data_dir), "source")
+
+
+def location_salary_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean salary per standard location against the overall mean."""
+    return salary_stats.location_salary_premium(salaried_postings(spark, data_dir))

@@ -167,3 +167,24 @@ def salary_trend_band(salaried: DataFrame, x_cols: list[str], y_col: str = "sala
         F.when(defined, F.col("fit") - half).alias("low"),
         F.when(defined, F.col("fit") + half).alias("high"),
     )
+
+
+def location_salary_premium(salaried: DataFrame, value_col: str = "salary_avg") -> DataFrame:
+    """Per standard location: postings, mean salary, the overall mean and the difference.
+
+    The overall mean is a one-row subquery, evaluated once; the per-location
+    means combine map-side, so a location holding a third of the postings adds
+    one row per task to the shuffle.
+    """
+    rows = salaried.filter(F.col(value_col).isNotNull())
+    overall = scalar(rows.select(F.avg(value_col)))
+    per_location = rows.groupBy("standardized_location").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(value_col).alias("mean_salary")
+    )
+    return per_location.select(
+        "standardized_location",
+        "n",
+        "mean_salary",
+        overall.alias("overall_mean"),
+        (F.col("mean_salary") - overall).alias("premium"),
+    )

@@ -599,6 +599,12 @@ SELECT standardized_title, count(*) AS n, CAST(median(experience_years) AS DOUBL
 FROM processed GROUP BY standardized_title"""
 SALARY_BY_SOURCE = _box_query("source", "source")
 
+LOCATION_SALARY_PREMIUM = _with(*_PROCESSED, _SALARIED_ROWS) + """
+SELECT standardized_location, count(*) AS n, avg(salary_avg) AS mean_salary,
+       (SELECT avg(salary_avg) FROM salaried_rows) AS overall_mean,
+       avg(salary_avg) - (SELECT avg(salary_avg) FROM salaried_rows) AS premium
+FROM salaried_rows GROUP BY standardized_location"""
+
 # Query name to its reference SQL.
 BY_QUERY = {
     "read_postings": READ_POSTINGS,
@@ -658,4 +664,5 @@ BY_QUERY = {
     "flatten_api_postings": FLATTEN_API_POSTINGS,
     "title_experience_profile": TITLE_EXPERIENCE_PROFILE,
     "salary_by_source": SALARY_BY_SOURCE,
+    "location_salary_premium": LOCATION_SALARY_PREMIUM,
 }
