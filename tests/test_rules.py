@@ -237,3 +237,21 @@ def test_normalize_space(spark):
     again = {r.i: r.v for r in twice.collect()}
     assert {i: v for i, v in again.items() if i != 2} == {i: v for i, v in got.items() if i != 2}
     assert again[2] is None
+
+
+def test_unicode_space_and_word_boundaries(spark):
+    cases = [
+        ("experience", "5 years of experience", 5),
+        ("experience", "Über senior team", 5),
+        ("experience", "seniorité", 3),
+        ("title", "Développeur Senior", "Other"),
+        ("title", "Chef de projet IT", "Other Tech Role"),
+        ("title", "Senior Software Engineer", "Senior Software Engineer"),
+        ("title", "Sr　Developer", "Senior Software Engineer"),
+    ]
+    df = spark.createDataFrame([(i, kind, text) for i, (kind, text, _) in enumerate(cases)], "i int, kind string, v string")
+    out = df.select("i", experience_years(F.col("v")).alias("y"), standardize_title(F.col("v")).alias("t")).collect()
+    got = {r.i: r for r in out}
+    for i, (kind, text, expected) in enumerate(cases):
+        value = got[i].y if kind == "experience" else got[i].t
+        assert value == expected, text
