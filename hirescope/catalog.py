@@ -54,6 +54,18 @@ def salaried_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return processed_postings(spark, data_dir).filter(F.col("salary_avg").isNotNull())
 
 
+def staged_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed postings written once to the shared folder and read back.
+
+    Queries that scan the processed postings more than once (a share and its
+    total, field shares, sizes and the vocabulary) read this table, so the
+    deduplication shuffle runs once per query instead of once per use.
+    """
+    folder = new_work_dir(spark, "processed")
+    processed_postings(spark, data_dir).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def dictionary_terms(spark: SparkSession, data_dir: str) -> list[str]:
     return ingest_plan.skill_terms(load_table(spark, data_dir, "skill_terms"))
 
@@ -159,7 +171,7 @@ def skill_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """0/1 flag per processed posting and skill feature; the wide form is exported too."""
-    processed = processed_postings(spark, data_dir)
+    processed = staged_postings(spark, data_dir)
     skills.wide_skill_flags(processed).write.parquet(new_work_dir(spark, "skill-flags-wide"))
     return skills.skill_flags(processed)
 
@@ -182,17 +194,17 @@ def top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of processed postings listing each skill."""
-    return skills.skill_share(processed_postings(spark, data_dir))
+    return skills.skill_share(staged_postings(spark, data_dir))
 
 
 def top_skill_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty skills with the largest share, labelled."""
-    return skills.top_skill_share(processed_postings(spark, data_dir), 20)
+    return skills.top_skill_share(staged_postings(spark, data_dir), 20)
 
 
 def skill_salary_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean salary with and without each skill."""
-    return skills.skill_salary_premium(processed_postings(spark, data_dir))
+    return skills.skill_salary_premium(staged_postings(spark, data_dir))
 
 
 def tag_dictionary_skills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +237,8 @@ def _assigned(spark, data_dir):
 
 
 def _field_shares(spark, data_dir):
-    processed, assigned = _assigned(spark, data_dir)
+    processed = staged_postings(spark, data_dir)
+    assigned = fields.assign_fields(processed, load_table(spark, data_dir, "title_field"))
     return fields.field_skill_share(assigned, skills.skill_vocabulary(processed))
 
 
@@ -286,7 +299,8 @@ def approx_salary_box_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
 def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salaried postings beyond the whiskers of their title or location."""
     dims = {"title": "standardized_title", "location": "standardized_location"}
-    return salary_stats.salary_outliers(salaried_postings(spark, data_dir), dims)
+    salaried_rows = staged_postings(spark, data_dir).filter(F.col("salary_avg").isNotNull())
+    return salary_stats.salary_outliers(salaried_rows, dims)
 
 
 def salary_trend_experience(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -563,11 +577,8 @@ def salary_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report job over the processed postings; lists the chart tables written."""
     from hirescope.plans.insights import run_insights
 
-    processed = processed_postings(spark, data_dir).persist()
-    try:
-        return run_insights(spark, processed, load_table(spark, data_dir, "title_field"), new_work_dir(spark, "insights"))
-    finally:
-        processed.unpersist()
+    processed = staged_postings(spark, data_dir)
+    return run_insights(spark, processed, load_table(spark, data_dir, "title_field"), new_work_dir(spark, "insights"))
 
 
 def company_repost_rate(spark: SparkSession, data_dir: str) -> DataFrame:
