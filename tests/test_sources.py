@@ -192,3 +192,21 @@ def test_pages_without_job_cards_give_no_rows(spark, small_dir):
     pages = spark.read.parquet(os.path.join(small_dir, "pages.parquet"))
     assert pages.count() > 0
     assert extract_board_cards(pages.select("page_id", "url", "html"), TERMS).count() == 0
+
+
+def test_page_yield_counts_every_page_and_response(spark, medium_dir):
+    from pyspark.sql import functions as F
+
+    from hirescope import catalog
+
+    pages = spark.read.parquet(os.path.join(medium_dir, "board_pages.parquet"))
+    responses = spark.read.parquet(os.path.join(medium_dir, "api_responses.parquet"))
+    yields = catalog.page_yield(spark, medium_dir).persist()
+    assert yields.count() == pages.count() + responses.count()
+    total = yields.agg(F.sum("n_postings")).first()[0]
+    assert total == catalog.union_sources(spark, medium_dir).count()
+    failed = yields.filter((F.col("source") == "api") & (F.col("status") != 200))
+    assert failed.filter(F.col("n_postings") != 0).count() == 0
+    short = pages.filter(F.length("html") < 1000).select("page_id")
+    assert yields.filter(F.col("source") == "board").join(short, "page_id").filter(F.col("n_postings") != 0).count() == 0
+    yields.unpersist()
