@@ -210,3 +210,17 @@ def test_page_yield_counts_every_page_and_response(spark, medium_dir):
     short = pages.filter(F.length("html") < 1000).select("page_id")
     assert yields.filter(F.col("source") == "board").join(short, "page_id").filter(F.col("n_postings") != 0).count() == 0
     yields.unpersist()
+
+
+def test_ingested_seq_orders_board_then_api_by_page_and_position(spark, medium_dir):
+    from hirescope import catalog
+    from hirescope.plans.ingest import ingest_postings
+
+    pages = spark.read.parquet(os.path.join(medium_dir, "board_pages.parquet"))
+    responses = spark.read.parquet(os.path.join(medium_dir, "api_responses.parquet"))
+    rows = ingest_postings(pages, responses, catalog.dictionary_terms(spark, medium_dir)).select(
+        "seq", "source", "page_id", "position"
+    ).collect()
+    by_seq = [(r.source, r.page_id, r.position) for r in sorted(rows, key=lambda r: r.seq)]
+    by_key = sorted(by_seq, key=lambda k: (k[0] != "board", k[1], k[2]))
+    assert by_seq == by_key and len({r.seq for r in rows}) == len(rows)
