@@ -140,3 +140,13 @@ def test_upsert_reruns_and_split_runs_agree(spark, small_dir):
     again = upsert_run(spark, store, fetched.filter(F.col("fetched_at") > F.lit(cut)))
     assert sorted(map(repr, again.collect())) == whole
     fetched.unpersist()
+
+
+def test_top_k_breaks_ties_by_name_and_ranks_from_one(spark):
+    postings = spark.createDataFrame(
+        [(1, ["go", "sql", "c"]), (2, ["sql", "c", "go"]), (3, ["rust", "c"]), (4, [])], "seq long, skills array<string>"
+    )
+    top = [(r.rank, r.skill, r.n) for r in skills.top_skills(postings, 3).orderBy("rank").collect()]
+    assert top == [(1, "c", 3), (2, "go", 2), (3, "sql", 2)]
+    shares = [(r.rank, r.skill) for r in skills.top_skill_share(postings, 2).orderBy("rank").collect()]
+    assert shares == [(1, "c"), (2, "go")]
