@@ -150,3 +150,29 @@ def test_top_k_breaks_ties_by_name_and_ranks_from_one(spark):
     assert top == [(1, "c", 3), (2, "go", 2), (3, "sql", 2)]
     shares = [(r.rank, r.skill) for r in skills.top_skill_share(postings, 2).orderBy("rank").collect()]
     assert shares == [(1, "c"), (2, "go")]
+
+
+def test_trend_band_matches_brute_force_and_null_rules(spark):
+    import math
+
+    pts = [(1, 1, 10.0), (2, 2, 14.0), (3, 2, 11.0), (4, 5, 30.0), (5, 7, 33.0)]
+    df = spark.createDataFrame([(s, x, x, y) for s, x, y in pts], "seq long, a int, b int, salary_avg double")
+    n = len(pts)
+    mx = sum(x for _, x, _ in pts) / n
+    my = sum(y for _, _, y in pts) / n
+    sxx = sum((x - mx) ** 2 for _, x, _ in pts)
+    slope = sum((x - mx) * (y - my) for _, x, y in pts) / sxx
+    intercept = my - slope * mx
+    sse = sum((y - intercept - slope * x) ** 2 for _, x, y in pts)
+    band = {r.x: r for r in salary_stats.salary_trend_band(df, ["a"]).collect()}
+    for x in {x for _, x, _ in pts}:
+        fit = intercept + slope * x
+        half = 1.96 * math.sqrt(sse / (n - 2)) * math.sqrt(1 / n + (x - mx) ** 2 / sxx)
+        assert math.isclose(band[x].fit, fit) and math.isclose(band[x].low, fit - half) and math.isclose(band[x].high, fit + half)
+    line = salary_stats.salary_trend(df, "a").first()
+    assert line.n == n and math.isclose(line.slope, slope) and math.isclose(line.intercept, intercept)
+    flat = spark.createDataFrame([(1, 3, 10.0), (2, 3, 12.0), (3, 3, 20.0)], "seq long, a int, salary_avg double")
+    assert [(r.fit, r.low, r.high) for r in salary_stats.salary_trend_band(flat, ["a"]).collect()] == [(None, None, None)]
+    two = spark.createDataFrame([(1, 1, 10.0), (2, 2, 12.0)], "seq long, a int, salary_avg double")
+    rows = salary_stats.salary_trend_band(two, ["a"]).collect()
+    assert all(r.fit is not None and r.low is None and r.high is None for r in rows)
