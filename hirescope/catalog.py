@@ -172,7 +172,7 @@ def skill_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def skill_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """0/1 flag per processed posting and skill feature; the wide form is exported too."""
     processed = staged_postings(spark, data_dir)
-    skills.wide_skill_flags(processed).write.parquet(new_work_dir(spark, "skill-flags-wide"))
+    skills.write_wide_skill_flags(processed, new_work_dir(spark, "skill-flags-wide"))
     return skills.skill_flags(processed)
 
 
@@ -273,6 +273,21 @@ def field_salary_box(spark: SparkSession, data_dir: str) -> DataFrame:
     return salary_stats.salary_box(assigned.filter(F.col("salary_avg").isNotNull()), "field")
 
 
+def field_experience_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary quartiles per job field and band of required experience."""
+    _, assigned = _assigned(spark, data_dir)
+    years = F.col("experience_years")
+    band = F.when(years <= 2, "0-2").when(years <= 5, "3-5").otherwise("6+")
+    group = F.struct("field", band.alias("experience_band"))
+    box = salary_stats.salary_box(assigned.filter(F.col("salary_avg").isNotNull()).withColumn("group", group), "group")
+    return box.select("group.field", "group.experience_band", "n", "q1", "median", "q3")
+
+
+def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skills that at least five postings list together, with their lift over chance."""
+    return skills.skill_pairs(staged_postings(spark, data_dir))
+
+
 # ---------------------------------------------------------------- salary statistics
 
 
@@ -573,12 +588,16 @@ def train_salary_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/metrics")
 
 
-def salary_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report job over the processed postings; lists the chart tables written."""
+def salary_insights(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The report job over the processed postings; lists the chart tables written.
+
+    ``model_dir`` is the folder of a finished model job; its models add two tables.
+    """
     from hirescope.plans.insights import run_insights
 
     processed = staged_postings(spark, data_dir)
-    return run_insights(spark, processed, load_table(spark, data_dir, "title_field"), new_work_dir(spark, "insights"))
+    title_field = load_table(spark, data_dir, "title_field")
+    return run_insights(spark, processed, title_field, new_work_dir(spark, "insights"), model_dir)
 
 
 def company_repost_rate(spark: SparkSession, data_dir: str) -> DataFrame:

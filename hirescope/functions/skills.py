@@ -13,12 +13,14 @@ from hirescope.functions.text import UNICODE, strip_space
 
 # One quoted element of a stored list literal.
 _QUOTED = r"""'[^']*'|"[^"]*\""""
-# A whole list literal of quoted strings: '[]', "['a', 'b']", '["a",]'.
-_LIST_LITERAL = rf"""^\[\s*(?:(?:{_QUOTED})\s*(?:,\s*(?:{_QUOTED})\s*)*,?\s*)?\]$"""
+# A whole list literal of quoted strings: '[]', "['a', 'b']", '["a",]'. The repeated
+# group is possessive, so a list of any length needs no stack to go back.
+_LIST_LITERAL = rf"""^\[\s*(?:(?:{_QUOTED})\s*(?:,\s*(?:{_QUOTED})\s*)*+,?\s*)?\]$"""
 
 # A token of posting text: a word, possibly joined to more words by single '-',
-# '.' or '/', with trailing '+' or '#'; or else one punctuation character.
-CONTEXT_TOKEN = r"\w+(?:[-./]\w+)*[+#]*|[^\s\w]"
+# '.' or '/', with trailing '+' or '#'; or else one punctuation character. The
+# repeated group is possessive, so a token of any length needs no stack.
+CONTEXT_TOKEN = r"\w+(?:[-./]\w+)*+[+#]*|[^\s\w]"
 
 _WORD = re.compile(r"^\w+$")
 

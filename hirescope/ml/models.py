@@ -34,7 +34,7 @@ RANDOM_FOREST = "random_forest"
 GRADIENT_BOOSTING = "gradient_boosting"
 MODEL_NAMES = (RANDOM_FOREST, GRADIENT_BOOSTING)
 SEED = 42
-MIN_TRAINING_ROWS = 50
+MIN_SALARIED_ROWS = 50
 
 
 @dataclass
@@ -44,7 +44,8 @@ class ModelParams:
     Salary text yields a heavy-tailed target ('$80K' reads as 80, monthly pay
     stays monthly), so single-row leaves fit noise; the leaf minimums keep
     both models better than the mean predictor on held-out rows. The memory per
-    pass and cached node ids let the forest grow many nodes per data scan.
+    pass and cached node ids let the forest grow many nodes per data scan. The same
+    rows, seed and ``partitions`` give the same model; raise the latter for large inputs.
     """
 
     forest_trees: int = 100
@@ -55,6 +56,7 @@ class ModelParams:
     boosting_rate: float = 0.1
     boosting_min_leaf: int = 30
     max_memory_mb: int = 1024
+    partitions: int = 8
     seed: int = SEED
 
 
@@ -109,6 +111,9 @@ def training_set(processed: DataFrame, staging: str | None = None) -> TrainingSe
     if staging is not None:
         rows.write.parquet(staging)
         rows = processed.sparkSession.read.parquet(staging)
+    n_salaried = rows.count()
+    if n_salaried < MIN_SALARIED_ROWS:
+        log.warning("only %d salaried postings; the salary models will be unreliable", n_salaried)
     train = rows.filter(~F.col("is_test"))
     test = rows.filter(F.col("is_test"))
     vocabulary = [r.feature for r in skill_features(skill_vocabulary(processed)).select("feature").collect()]
@@ -119,22 +124,15 @@ def fit_model(ts: TrainingSet, name: str, params: ModelParams | None = None) ->
     """Fit one salary model on the training rows.
 
     The training rows are cached for the duration of the fit (tree learners scan
-    them once per level or round), spread over at least one partition per core
-    so every core works on each pass (small inputs arrive coalesced into a few
-    partitions), and a checkpoint folder is set so that long boosting runs cut
-    their lineage.
+    them once per level or round). They sample rows by partition and place, so the
+    rows are laid out by ``seq`` over a fixed number of partitions: refitting on the
+    same rows gives the same model, whatever order they came in. A checkpoint folder
+    is set so that long boosting runs cut their lineage.
     """
     params = params or ModelParams()
     spark = ts.train.sparkSession
     ensure_checkpoint_dir(spark)
-    n_train = ts.train.count()
-    if n_train < MIN_TRAINING_ROWS:
-        log.warning("only %d salaried training rows; the salary model will be unreliable", n_train)
-    train = ts.train
-    parallelism = spark.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < parallelism:
-        train = train.repartition(parallelism, "seq")
-    train = train.persist()
+    train = ts.train.repartition(params.partitions, "seq").sortWithinPartitions("seq").persist()
     try:
         pipeline = Pipeline(stages=[*preparation_stages(ts.preparation), regressor(name, params)])
         return pipeline.fit(train)

@@ -6,12 +6,14 @@ possible; the dense flag table and the wide export are produced only on demand.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions import feature_label, skill_feature
 from hirescope.operators.common import scalar, top_k
-from hirescope.session import MAX_DRIVER_ROWS, bounded_rows
 
 
 def skill_vocabulary(postings: DataFrame, skills_col: str = "skills") -> DataFrame:
@@ -60,22 +62,53 @@ def skill_flags(postings: DataFrame, vocabulary: DataFrame | None = None, skills
 
 
 def wide_skill_flags(
-    postings: DataFrame,
-    vocabulary: DataFrame | None = None,
-    skills_col: str = "skills",
-    max_features: int = MAX_DRIVER_ROWS,
-) -> DataFrame:
+    postings: DataFrame, vocabulary: DataFrame | None = None, skills_col: str = "skills", max_columns: int = 4000
+) -> Iterator[DataFrame]:
     """The postings with one ``skill_<name>`` 0/1 column per feature, in name order.
 
-    The column list must be known when the plan is built, so the feature names
-    are read onto the driver, bounded by ``max_features``.
+    A table takes at most ``max_columns`` flags. Further features follow in tables of
+    ``seq`` and flags, so a vocabulary of any size is covered. The names, which must be
+    known when a plan is built, are read one table at a time.
     """
     if vocabulary is None:
         vocabulary = skill_vocabulary(postings, skills_col)
-    names = sorted(r.feature for r in bounded_rows(skill_features(vocabulary).select("feature"), max_features, "skill vocabulary"))
+    features = skill_features(vocabulary).select("feature").orderBy("feature").toLocalIterator()
     present = F.array_distinct(F.transform(F.col(skills_col), skill_feature))
-    flags = [F.coalesce(F.array_contains(present, F.lit(n)), F.lit(False)).cast("int").alias(n) for n in names]
-    return postings.select("*", *flags)
+    first = True
+    while (names := [r.feature for r in islice(features, max_columns)]) or first:
+        flags = [F.coalesce(F.array_contains(present, F.lit(n)), F.lit(False)).cast("int").alias(n) for n in names]
+        yield postings.select("*" if first else "seq", *flags)
+        first = False
+
+
+def write_wide_skill_flags(postings: DataFrame, path: str, max_columns: int = 4000) -> None:
+    """Write the wide flags to ``path`` and, where they need more tables, ``path_2`` and so on."""
+    for k, table in enumerate(wide_skill_flags(postings, max_columns=max_columns), 1):
+        table.write.parquet(path if k == 1 else f"{path}_{k}")
+
+
+def skill_pairs(postings: DataFrame, min_postings: int = 5, skills_col: str = "skills") -> DataFrame:
+    """Pairs of skills listed together by at least ``min_postings`` postings, with their lift.
+
+    ``lift`` compares the postings that list both with what independent skills would
+    give. Rarer skills can't reach the minimum, so they are dropped before pairs form.
+    """
+    total = scalar(postings.select(F.count(F.lit(1))))
+    listed = postings.select("seq", F.explode(F.array_distinct(skills_col)).alias("skill"))
+    counts = listed.groupBy("skill").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_postings)
+    kept = listed.join(counts.select("skill"), "skill").groupBy("seq").agg(F.sort_array(F.collect_list("skill")).alias("s"))
+
+    def with_later(a, i):
+        return F.transform(F.slice("s", i + 2, F.size("s")), lambda b: F.struct(a.alias("a"), b.alias("b")))
+
+    pairs = kept.select(F.explode(F.flatten(F.transform("s", with_later))).alias("p"))
+    both = pairs.groupBy("p.a", "p.b").agg(F.count(F.lit(1)).alias("n_both")).filter(F.col("n_both") >= min_postings)
+    a = counts.select(F.col("skill").alias("a"), F.col("n").alias("n_a"))
+    b = counts.select(F.col("skill").alias("b"), F.col("n").alias("n_b"))
+    lift = F.col("n_both").cast("double") * total / (F.col("n_a").cast("double") * F.col("n_b"))
+    return both.join(a, "a").join(b, "b").select(
+        F.col("a").alias("skill_a"), F.col("b").alias("skill_b"), "n_both", "n_a", "n_b", lift.alias("lift")
+    )
 
 
 def skill_counts(postings: DataFrame, skills_col: str = "skills") -> DataFrame:
@@ -111,11 +144,13 @@ def skill_salary_premium(postings: DataFrame, vocabulary: DataFrame | None = Non
 
     Only the postings that list a skill are grouped under it; the "without" side
     is the salaried total minus the "with" side, so the work is linear in the
-    number of (posting, skill) pairs rather than postings times skills.
+    number of (posting, skill) pairs rather than postings times skills. Sums are
+    decimals, so the subtraction is exact beside a salary of any size.
     """
     if vocabulary is None:
         vocabulary = skill_vocabulary(postings, skills_col)
-    salaried = postings.filter(F.col("salary_avg").isNotNull())
+    exact = F.col("salary_avg").cast("decimal(38,6)").alias("salary_avg")
+    salaried = postings.filter(F.col("salary_avg").isNotNull()).select(skills_col, exact)
     totals = scalar(salaried.select(F.struct(F.count(F.lit(1)).alias("n"), F.sum("salary_avg").alias("s"))))
     with_skill = (
         salaried.select(F.explode(F.array_distinct(skills_col)).alias("skill"), "salary_avg")
@@ -124,10 +159,10 @@ def skill_salary_premium(postings: DataFrame, vocabulary: DataFrame | None = Non
     )
     joined = vocabulary.join(with_skill, "skill", "left")
     n_with = F.coalesce(F.col("n_with"), F.lit(0)).cast("long")
-    sum_with = F.coalesce(F.col("_sum_with"), F.lit(0.0))
+    sum_with = F.coalesce(F.col("_sum_with"), F.lit(0).cast("decimal(38,6)"))
     n_without = (totals.getField("n") - n_with).cast("long")
-    mean_with = F.when(n_with > 0, sum_with / n_with)
-    mean_without = F.when(n_without > 0, (totals.getField("s") - sum_with) / n_without)
+    mean_with = F.when(n_with > 0, sum_with.cast("double") / n_with)
+    mean_without = F.when(n_without > 0, (totals.getField("s") - sum_with).cast("double") / n_without)
     out = joined.select(
         "skill",
         n_with.alias("n_with"),

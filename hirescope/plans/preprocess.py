@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirescope import schema
 from hirescope.operators.cleaning import clean_postings, derive_columns
-from hirescope.operators.skills import wide_skill_flags
+from hirescope.operators.skills import write_wide_skill_flags
 from hirescope.operators.summaries import cleaning_funnel
 from hirescope.sources.postings_io import read_postings
 
@@ -48,6 +48,6 @@ def run_preprocess(spark: SparkSession, input_path: str, output_dir: str, fmt: s
     out = PreprocessOutputs(f"{output_dir}/processed", f"{output_dir}/processed_wide", f"{output_dir}/funnel")
     preprocess_postings(loaded).write.mode("errorifexists").parquet(out.processed)
     processed = spark.read.parquet(out.processed)
-    wide_skill_flags(processed).write.mode("errorifexists").parquet(out.wide)
+    write_wide_skill_flags(processed, out.wide)
     cleaning_funnel(loaded).write.mode("errorifexists").parquet(out.funnel)
     return out

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from hirescope import rules, schema
 from hirescope.functions import tag_skills
@@ -24,7 +25,10 @@ def _nonempty(c):
 
 def decoded_items(responses: DataFrame) -> DataFrame:
     """One row per listed item of every successful response: (page_id, position, d)."""
-    body = F.from_json(F.col("body"), schema.API_BODY, {"mode": "PERMISSIVE"})
+    # Read as an array of one element, so text after the object makes the body invalid.
+    listed = F.concat(F.lit("["), F.col("body"), F.lit("]"))
+    bodies = F.from_json(listed, ArrayType(schema.API_BODY), {"mode": "PERMISSIVE"})
+    body = F.when(F.size(bodies) == 1, F.get(bodies, 0))
     ok = responses.filter((F.col("status") == OK_STATUS) & F.col("body").isNotNull()).select(
         "page_id", body.alias("_b")
     )

@@ -11,8 +11,8 @@ Collected rows land as Parquet files; a file stream hands each micro-batch to
 * the processed table is derived from the merged clean rows.
 
 Each merge writes a new version of the stored tables and then its commit
-marker, and records the micro-batch id, so a batch replayed after a restart is
-recognised and skipped; the stream's checkpoint records which files were read.
+marker. A batch replayed after a restart gives the same tables again, so no batch
+is lost or counted twice, also when the stream starts over with a new checkpoint.
 """
 
 from __future__ import annotations
@@ -56,25 +56,17 @@ def merge_clean(current: DataFrame, incoming_clean: DataFrame, keys=DEDUPE_KEYS)
 
 
 class IncrementalCleaner:
-    """Stored clean state under ``root``: clean rows, processed rows, applied batches."""
+    """Stored clean state under ``root``: clean rows and processed rows."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.store = VersionedStore(spark, root)
 
-    def applied_batches(self) -> set[int]:
-        done = self.store.read("batches")
-        return set() if done is None else {r.batch_id for r in done.collect()}
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch of collected rows; a batch already applied is skipped."""
-        if batch_id in self.applied_batches():
-            return
+    def apply_batch(self, batch: DataFrame) -> None:
+        """Merge one batch of collected rows; merging it again changes nothing."""
         incoming = clean_postings(null_tokens(batch.select(*schema.RAW_COLUMNS)))
         current = self.store.read("clean")
         merged = incoming if current is None else merge_clean(current, incoming)
-        batches = self.spark.createDataFrame([(batch_id,)], "batch_id long")
-        done = self.store.read("batches")
         spark = self.spark
         self.store.commit(
             {
@@ -82,7 +74,6 @@ class IncrementalCleaner:
                 "processed": lambda paths: derive_columns(spark.read.parquet(paths["clean"])).select(
                     *schema.PROCESSED_COLUMNS
                 ),
-                "batches": batches if done is None else done.unionByName(batches),
             }
         )
 
@@ -100,7 +91,7 @@ def run_incremental_clean(spark: SparkSession, source: str, root: str, checkpoin
     cleaner = IncrementalCleaner(spark, root)
     raw = spark.readStream.schema(schema.RAW_POSTINGS).option("maxFilesPerTrigger", max_files).parquet(source)
     query = (
-        raw.writeStream.foreachBatch(lambda df, batch_id: cleaner.apply_batch(df, batch_id))
+        raw.writeStream.foreachBatch(lambda df, _: cleaner.apply_batch(df))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

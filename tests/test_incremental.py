@@ -24,7 +24,6 @@ def test_batches_in_any_order_give_the_batch_result(spark):
     rows = [(i, "b", f"T{i % 3}", "C", f"Town {i % 4}", "$1", None if i % 2 else "x") for i in range(40)]
     whole = sorted(r.seq for r in clean_postings(_raw(spark, rows)).collect())
     cleaner = IncrementalCleaner(spark, new_work_dir(spark, "incremental-test"))
-    for batch_id, part in enumerate([rows[30:], rows[:10], rows[10:30]]):
-        cleaner.apply_batch(_raw(spark, part), batch_id)
-    cleaner.apply_batch(_raw(spark, rows[:10]), 1)
+    for part in [rows[30:], rows[:10], rows[10:30], rows[:10]]:
+        cleaner.apply_batch(_raw(spark, part))
     assert sorted(r.seq for r in cleaner.processed().collect()) == whole

@@ -110,7 +110,7 @@ def test_skill_flags_merge_colliding_features(spark):
     assert flags[(2, "skill_sql_server")] == ("sql server", 1)
     assert flags[(3, "skill_go")] == ("go", 0)
     assert len(flags) == 6
-    wide = skills.wide_skill_flags(postings).orderBy("seq").collect()
+    wide = next(skills.wide_skill_flags(postings)).orderBy("seq").collect()
     assert [(r["skill_go"], r["skill_sql_server"]) for r in wide] == [(0, 1), (1, 1), (0, 0)]
 
 
