@@ -14,19 +14,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     checkpointed, so a lost executor costs at most one pass. Only nodes with a link
     are returned.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).filter("a <> b").distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
-    labels = labels.select("node", F.least("node", "near").alias("component")).checkpoint()
+    both = links.select("a", "b").union(links.select("b", "a")).filter("a <> b").distinct()
+    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+    labels = labels.select("node", F.least("node", "component").alias("component")).checkpoint()
     while True:
-        offered = both.join(labels, both.b == labels.node).select(F.col("a").alias("node"), "component")
-        nearest = labels.union(offered).groupBy("node").agg(F.min("component").alias("component"))
+        offered = both.join(labels, both.b == labels.node).select(
+            F.col("a").alias("node"), "component", F.lit(None).cast("long").alias("old")
+        )
+        nearest = (
+            labels.withColumn("old", F.col("component"))
+            .union(offered)
+            .groupBy("node")
+            .agg(F.min("component").alias("component"), F.max("old").alias("old"))
+        )
         further = labels.select(F.col("node").alias("component"), F.col("component").alias("further"))
-        new = (
+        moved = (
             nearest.join(further, "component", "left")
-            .select("node", F.coalesce("further", "component").alias("component"))
+            .select("node", F.coalesce("further", "component").alias("component"), "old")
             .checkpoint()
         )
-        old = labels.withColumnRenamed("component", "old")
-        if new.join(old, "node").filter("component <> old").isEmpty():
-            return new
-        labels = new
+        labels = moved.select("node", "component")
+        if moved.filter("component <> old").isEmpty():
+            return labels

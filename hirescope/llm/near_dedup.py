@@ -27,7 +27,7 @@ from hirescope.session import ensure_checkpoint_dir
 
 BANDS, ROWS = 25, 4
 BINS = BANDS * ROWS
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
 BASE = 0x9E3779B97F4A7C15
 # Star rounds before the remaining pairs of different components are listed.
 STAR_ROUNDS = 6
@@ -181,7 +181,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     involved = members.select(F.col("node").alias("doc_id")).distinct()
     sets = _full_sets(texts.join(involved, "doc_id"), words).dropDuplicates(["node"]).checkpoint()
 
-    components = _link(members, sets, percent)
+    components = connected_components(_links(members, sets, percent))
     placed = heads.join(components, "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("component_id")
     )
@@ -194,51 +194,47 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
 
 
-def _link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Components over every bucket: stars first, then what they left apart."""
-    similar_size = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
-    links, components, judged = None, None, None
+def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect every component: stars first, then what they left apart."""
+    similar_size = f"100 * least(n_shingles, n_shingles_b) >= {percent} * greatest(n_shingles, n_shingles_b)"
+    placed = members.withColumn("group", F.col("node"))
+    links, judged = None, None
     for round_ in range(STAR_ROUNDS + 1):
-        placed = members.withColumn("component", F.col("node"))
-        if components is not None:
-            placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            # Buckets whose texts are all in one component have nothing left to link.
-            apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            placed = placed.join(apart.filter("low < high").select("band"), "band", "left_semi")
-        other = placed.select("band", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "n_shingles")))
         first = placed
-        if round_ == 0 or (round_ < STAR_ROUNDS and _pairs_left(placed) > 10 * max(1, sets.count())):
+        stars = round_ == 0 or (round_ < STAR_ROUNDS and _pairs_left(placed) > 10 * sets.count())
+        if stars:
             # Another text leads each bucket in each round.
             order = F.col("node") if round_ == 0 else F.xxhash64("node", F.lit(round_))
-            first = placed.groupBy("band").agg(F.min_by(F.struct("node", "component", "n_shingles"), order).alias("lead"))
-            first = first.select("band", "lead.*")
-            last = False
-        else:
-            last = True
+            lead = F.min_by(F.struct("node", "group", "n_shingles"), order)
+            first = placed.groupBy("band").agg(lead.alias("lead")).select("band", "lead.*")
+        other = placed.select("band", *(F.col(c).alias(f"{c}_b") for c in ("node", "group", "n_shingles")))
         pairs = (
             first.join(other, "band")
-            .filter("component <> component_b")
-            .filter("node < node_b" if last else "node <> node_b")
-            .withColumnsRenamed({"n_shingles": "n_a", "n_shingles_b": "n_b"})
+            .filter("group <> group_b and node <> node_b")
             .filter(similar_size)
             .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
             .distinct()
         )
-        if judged is not None:
-            pairs = pairs.join(judged, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
+        pairs = (pairs if judged is None else pairs.join(judged, ["a", "b"], "left_anti")).checkpoint()
         new = _confirmed(pairs, sets, percent).checkpoint()
         judged = pairs if judged is None else judged.union(pairs)
-        if links is None or not new.isEmpty():
-            links = new if links is None else links.union(new)
-            components = connected_components(links)
-        if last:
-            return components
+        links = new if links is None else links.union(new)
+        if not stars:
+            return links
+        # Texts with the same smallest neighbour are connected already. Buckets that
+        # hold one such group have nothing left to link.
+        nearest = links.select("a", "b").union(links.select("b", "a")).groupBy(F.col("a").alias("node"))
+        groups = nearest.agg(F.min("b").alias("near"))
+        placed = members.join(groups, "node", "left").select(
+            *members.columns, F.coalesce(F.least("node", "near"), "node").alias("group")
+        )
+        apart = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+        placed = placed.join(apart.filter("low < high").select("band"), "band", "left_semi").checkpoint()
 
 
 def _pairs_left(placed: DataFrame) -> int:
-    """Pairs of different components that share a bucket, counted once a bucket."""
-    sizes = placed.groupBy("band", "component").count()
+    """Pairs of different groups that share a bucket, counted once a bucket."""
+    sizes = placed.groupBy("band", "group").count()
     pairs = sizes.groupBy("band").agg((F.sum("count") ** 2 - F.sum(F.col("count") ** 2)).alias("pairs"))
     return pairs.agg(F.coalesce(F.sum("pairs"), F.lit(0)) / 2).first()[0]
 

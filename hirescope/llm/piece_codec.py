@@ -29,10 +29,10 @@ from hirescope.llm.columns import id_and_text, map_texts
 SPACE = "▁"
 # A run of spaces, then the word that takes the last of them.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 100_000
 # Characters of new words whose tables are filled together.
-BLOCK_CHARS = 500_000
-NEIGHBOUR_SLOTS = 1 << 21
+BLOCK_CHARS = 250_000
+NEIGHBOUR_SLOTS = 1 << 20
 
 
 class PieceAutomaton:

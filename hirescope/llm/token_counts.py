@@ -24,7 +24,7 @@ from hirescope.llm.columns import map_texts
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_PIECES = 32
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 200_000
 
 
 class PieceCounter:
