@@ -19,6 +19,7 @@ from hirescope.llm import (
     language_id,
     line_dedup,
     near_dedup,
+    passage_dedup,
     piece_codec,
     secret_scan,
     toxicity,
@@ -56,6 +57,11 @@ def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_codec.piece_digests(load_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when repeated passages of 100 bytes go."""
+    return passage_dedup.drop_repeated_passages(load_table(spark, data_dir, "documents"), with_text=False)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of equal texts that each document belongs to."""
     return exact_dedup.exact_duplicates(load_table(spark, data_dir, "documents"))

@@ -14,7 +14,7 @@ import pytest
 import sentencepiece
 
 import corpus_pipeline
-from hirescope.llm import decontamination, exact_dedup, line_dedup, near_dedup, secret_scan, toxicity
+from hirescope.llm import decontamination, exact_dedup, line_dedup, near_dedup, passage_dedup, secret_scan, toxicity
 from hirescope.llm.catalog import tokenizer_file
 from hirescope.llm.components import connected_components
 from hirescope.llm.language_id import fit_trigrams, identify_languages
@@ -66,6 +66,54 @@ def test_exact_duplicates(docs, texts, empty):
     assert exact_dedup.exact_duplicates(empty).count() == 0
 
 
+def without_passages(texts: dict[int, bytes], length: int) -> dict[int, tuple]:
+    """Brute force over every window."""
+    seen, result = set(), {}
+    for k, text in sorted(texts.items()):
+        gone = np.zeros(len(text) + 1, np.int8)
+        for at in range(len(text) - length + 1):
+            window = text[at : at + length]
+            if window in seen:
+                gone[at : at + length] = 1
+            seen.add(window)
+        kept = bytes(b for b, g in zip(text, gone) if not g)
+        spans = int(np.count_nonzero(np.diff(gone, prepend=0) == 1))
+        result[k] = (k, len(text), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept)
+    return result
+
+
+@pytest.mark.parametrize("many", [1000, 1])
+def test_repeated_passages(spark, docs, texts, empty, monkeypatch, many):
+    monkeypatch.setattr(passage_dedup, "MANY_SEGMENTS", many)
+    # A made-up passage that many texts share, each time between other words.
+    passage = invented(7, 30)
+    shared = [f"{invented(50 + k, 9)} {passage[k % 3:]} {invented(90 + k, 9)}" for k in range(40)]
+    shared += ["abcab" * 60, "cab" * 50 + passage[:99], passage[5:104], passage[5:105]]
+    both = docs.unionByName(spark.createDataFrame([(100 + k, t) for k, t in enumerate(shared)], "doc_id long, text string"), True)
+    known = {k: (t or "").encode() for k, t in [*enumerate(texts), *enumerate(shared, 100)]}
+    expected = without_passages(known, passage_dedup.LENGTH)
+    found = passage_dedup.drop_repeated_passages(both).collect()
+    assert {r.doc_id: (*r[:5], bytes(r.kept)) for r in found} == expected
+    assert passage_dedup.drop_repeated_passages(empty).count() == 0
+
+
+def test_passages_of_rows_without_id_stay(spark):
+    rows = spark.createDataFrame([(None, "a" * 300), (1, "a" * 300), (None, None)], "doc_id long, text string")
+    found = passage_dedup.drop_repeated_passages(rows).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in found) == [(0, 0, 0), (0, 300, 0), (1, 300, 299)]
+
+
+def test_common_prefixes():
+    pick = random.Random(3)
+    for size in (1, 2, 7, 300):
+        data = bytes(pick.choice(b"ab") for _ in range(size)) * 2
+        order, common = passage_dedup.common_prefixes(np.frombuffer(data, np.uint8))
+        turned = [(data[k:] + data * 200)[:128] for k in order]
+        assert turned == sorted(turned)
+        shared = [len(os.path.commonprefix([a[:100], b[:100]])) for a, b in zip(turned, turned[1:])]
+        assert common[1:].tolist() == shared
+
+
 def shingles(text, n):
     words = re.findall("[^\x20\x09-\x0d]+", lower(text))
     return {tuple(words[k : k + n]) for k in range(max(1, len(words) - n + 1))} if words else set()
