@@ -32,7 +32,7 @@ ANCHOR = 32
 PIECE = 1 << 19
 PLACE = np.uint64((1 << 20) - 1)
 # Bytes of segments that share one Burrows-Wheeler transform, on average.
-BLOCK_BYTES = 1_000_000
+BLOCK_BYTES = 250_000
 # An anchor with more different segments than this has its windows grouped one by one.
 MANY_SEGMENTS = 1000
 BYTE_HASHES = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * np.uint64(BASE))
@@ -110,29 +110,44 @@ def common_prefixes(data: np.ndarray, limit: int = LENGTH) -> tuple[np.ndarray,
     in 128 bytes are in any order.
     """
     size = len(data)
-    ranks = data.astype(np.int64)
-    for known in (1, 2, 4, 8, 16, 32, 64):
-        pair = ranks * max(size, 256) + np.roll(ranks, -(known % size))
-        order = np.argsort(pair, kind="stable")
-        ordered = pair[order]
-        ranks[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]]))
+    # The first sort takes eight bytes as one number, the later ones pairs of ranks.
+    keys = data.astype(np.uint64)
+    for known in (1, 2, 4):
+        keys = (keys << np.uint64(8 * known)) | np.roll(keys, -(known % size))
+    for known in (8, 16, 32, 64, 128):
+        order = np.argsort(keys)
+        if known < 128:
+            ordered = keys[order]
+            ranks = np.empty(size, np.int64)
+            ranks[order] = np.cumsum(np.concatenate([[False], ordered[1:] != ordered[:-1]]))
+            keys = ranks * size + np.roll(ranks, -(known % size))
     transform = data[order - 1]
     # The rotation in row i continues in row after[i] once its first byte is gone.
-    after = np.argsort(transform, kind="stable")
-    common = np.full(size, limit)
+    after = np.argsort(transform, kind="stable").astype(np.int32)
+    before = np.empty(size, np.int32)
+    before[after] = np.arange(size, dtype=np.int32)
     byte = transform[after]
-    common[0] = 0
-    common[1:][byte[1:] != byte[:-1]] = 0
-    open_rows = np.flatnonzero(common)
+    same = np.concatenate([[False], byte[1:] == byte[:-1]])
+    common = np.where(same, limit, 0).astype(np.uint8)
+    # Most neighbours continue in neighbouring rows. Others continue in two rows of
+    # an interval with more between them.
+    near = same & (np.diff(after, prepend=-2) == 1)
+    far = np.flatnonzero(same & ~near)
+    low, high = after[far - 1], after[far]
+    new = np.flatnonzero(~same)
     for length in range(1, limit):
-        # An interval of the last step that ends between two rows separates the rows
-        # that extend them backwards by the same byte.
-        interval = np.cumsum(common < length)
-        apart = interval[after[open_rows]] != interval[after[open_rows - 1]]
-        if not apart.any():
+        # Where an interval of the last step ends, the intervals that extend it
+        # backwards by one byte end too.
+        new = before[new]
+        new = new[near[new]]
+        if len(far):
+            interval = np.cumsum(common < length, dtype=np.int32)
+            apart = interval[low] != interval[high]
+            new = np.concatenate([new, far[apart]])
+            far, low, high = far[~apart], low[~apart], high[~apart]
+        if not len(new):
             break
-        common[open_rows[apart]] = length
-        open_rows = open_rows[~apart]
+        common[new] = length
     return order, common
 
 
@@ -198,8 +213,11 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     few = parts.filter(F.col("count") <= MANY_SEGMENTS)
     size = few.agg(F.coalesce(F.sum(F.length("part")), F.lit(0))).first()[0]
     block = F.pmod(F.xxhash64("anchor"), F.lit(size // BLOCK_BYTES + 1))
+    # The work here is long for its bytes, so small partitions aren't merged.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     compared = (
         few.select(block.alias("block"), "doc_id", "at", "part")
+        .repartition(tasks, "block")
         .groupBy("block")
         .applyInArrow(_later_in_block, "doc_id long, at long, windows long")
     )
