@@ -33,6 +33,20 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, UPPER, UPPER.lower())
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` from a reliable checkpoint, with the shuffle files behind it freed at once.
+
+    Otherwise they stay until the driver happens to collect its garbage.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name)
+    conf.set(name, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        conf.set(name, before)
+
+
 _shipped: set[str] = set()
 
 

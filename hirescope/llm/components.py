@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.llm.columns import checkpointed
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest id it reaches over ``links`` (``a``, ``b``).
@@ -16,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     both = links.select("a", "b").union(links.select("b", "a")).filter("a <> b").distinct()
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
-    labels = labels.select("node", F.least("node", "component").alias("component")).checkpoint()
+    labels = checkpointed(labels.select("node", F.least("node", "component").alias("component")))
     while True:
         offered = both.join(labels, both.b == labels.node).select(
             F.col("a").alias("node"), "component", F.lit(None).cast("long").alias("old")
@@ -28,10 +30,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             .agg(F.min("component").alias("component"), F.max("old").alias("old"))
         )
         further = labels.select(F.col("node").alias("component"), F.col("component").alias("further"))
-        moved = (
+        moved = checkpointed(
             nearest.join(further, "component", "left")
             .select("node", F.coalesce("further", "component").alias("component"), "old")
-            .checkpoint()
         )
         labels = moved.select("node", "component")
         if moved.filter("component <> old").isEmpty():

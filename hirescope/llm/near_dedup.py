@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.llm.columns import id_and_text, map_texts
+from hirescope.llm.columns import checkpointed, id_and_text, map_texts
 from hirescope.llm.components import connected_components
 from hirescope.session import ensure_checkpoint_dir
 
@@ -171,15 +171,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = id_and_text(docs)
-    sketches = _sketches(texts, words).checkpoint()
+    sketches = checkpointed(_sketches(texts, words))
     heads = sketches.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"))
-    heads = heads.filter("node is not null").checkpoint()
+    heads = checkpointed(heads.filter("node is not null"))
     rows = heads.join(sketches.withColumnRenamed("doc_id", "node").drop("set_key"), "node")
     members = rows.dropDuplicates(["node"]).select("node", "n_shingles", F.explode("bands").alias("band"))
     shared = members.groupBy("band").count().filter("count > 1").select("band")
-    members = members.join(shared, "band", "left_semi").checkpoint()
+    members = checkpointed(members.join(shared, "band", "left_semi"))
     involved = members.select(F.col("node").alias("doc_id")).distinct()
-    sets = _full_sets(texts.join(involved, "doc_id"), words).dropDuplicates(["node"]).checkpoint()
+    sets = checkpointed(_full_sets(texts.join(involved, "doc_id"), words).dropDuplicates(["node"]))
 
     components = connected_components(_links(members, sets, percent))
     placed = heads.join(components, "node", "left").select(
@@ -215,8 +215,8 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
             .distinct()
         )
-        pairs = (pairs if judged is None else pairs.join(judged, ["a", "b"], "left_anti")).checkpoint()
-        new = _confirmed(pairs, sets, percent).checkpoint()
+        pairs = checkpointed(pairs if judged is None else pairs.join(judged, ["a", "b"], "left_anti"))
+        new = checkpointed(_confirmed(pairs, sets, percent))
         judged = pairs if judged is None else judged.union(pairs)
         links = new if links is None else links.union(new)
         if not stars:
@@ -229,7 +229,7 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             *members.columns, F.coalesce(F.least("node", "near"), "node").alias("group")
         )
         apart = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-        placed = placed.join(apart.filter("low < high").select("band"), "band", "left_semi").checkpoint()
+        placed = checkpointed(placed.join(apart.filter("low < high").select("band"), "band", "left_semi"))
 
 
 def _pairs_left(placed: DataFrame) -> int:

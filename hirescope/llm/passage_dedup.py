@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.llm.columns import id_and_text, map_texts, ship_package
+from hirescope.llm.columns import checkpointed, id_and_text, map_texts, ship_package
 from hirescope.llm.near_dedup import BASE, mix
 from hirescope.session import ensure_checkpoint_dir
 
@@ -190,13 +190,13 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     anchors = map_texts(texts.select("text"), _anchor_hashes, "anchor long, copies long")
     repeated = anchors.groupBy("anchor").agg(F.sum("copies").alias("copies")).filter("copies > 1")
     rows = map_texts(texts, _segment_rows, "anchor long, digest long, doc_id long, at long, windows long")
-    rows = rows.join(repeated.select("anchor"), "anchor", "left_semi").checkpoint()
+    rows = checkpointed(rows.join(repeated.select("anchor"), "anchor", "left_semi"))
 
     # Copies of a segment are all later but the first.
     heads = rows.groupBy("anchor", "digest").agg(
         F.min(F.struct("doc_id", "at")).alias("first"), F.max("windows").alias("windows"), F.count("*").alias("copies")
     )
-    heads = heads.checkpoint()
+    heads = checkpointed(heads)
     copied = heads.filter("copies > 1").select("anchor", "digest", "first")
     copies = rows.join(copied, ["anchor", "digest"]).filter(F.struct("doc_id", "at") != F.col("first"))
 
@@ -204,11 +204,10 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     mixed = heads.groupBy("anchor").count().filter("count > 1")
     wanted = heads.join(mixed, "anchor").select("anchor", "count", "windows", "first.*")
     wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "count", "at", "windows")).alias("parts"))
-    parts = (
+    parts = checkpointed(
         texts.join(wanted, "doc_id")
         .select("doc_id", F.col("text").cast("binary").alias("text"), F.explode("parts").alias("p"))
         .select("doc_id", "p.*", F.expr(f"substring(text, int(p.at) + 1, int(p.windows) + {LENGTH - 1})").alias("part"))
-        .checkpoint()
     )
     few = parts.filter(F.col("count") <= MANY_SEGMENTS)
     size = few.agg(F.coalesce(F.sum(F.length("part")), F.lit(0))).first()[0]
