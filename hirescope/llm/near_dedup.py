@@ -7,8 +7,12 @@ similarity. Texts that agree in a whole band of bins meet in a bucket.
 
 A bucket first offers a star: its first text against each other one. Only texts
 that are still in different components afterwards are compared further, so a
-bucket of near copies costs one comparison a text rather than one a pair. Every
-comparison uses the full shingle sets.
+bucket of near copies costs one comparison a text rather than one a pair.
+
+Each text also carries the parity of its shingle count in ``PARITY_BITS`` classes. A
+shingle that only one of two texts has turns one bit, so the bits that differ never
+outnumber those shingles. Pairs with too many such bits can't be similar enough and
+are left out; all others are compared by their full shingle sets.
 """
 
 from __future__ import annotations
@@ -29,8 +33,9 @@ BANDS, ROWS = 25, 4
 BINS = BANDS * ROWS
 BLOCK_BYTES = 500_000
 BASE = 0x9E3779B97F4A7C15
-# Star rounds before the remaining pairs of different components are listed.
-STAR_ROUNDS = 6
+PARITY_BITS = 512
+# Larger buckets are joined in parts of about this many texts.
+PART_TEXTS = 2000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -112,6 +117,14 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return rows
 
 
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of ``PARITY_BITS`` bits for each set, as 64-bit integers."""
+    odd = np.zeros((len(sets), PARITY_BITS), np.uint8)
+    for k, values in enumerate(sets):
+        odd[k] = np.bincount((values % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd, axis=1).view(np.int64)
+
+
 def _texts(batch: pa.RecordBatch) -> list[bytes]:
     return batch.column("text").cast(pa.binary()).to_pylist()
 
@@ -129,9 +142,11 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
             "n_shingles": [len(s) for s in sets],
             "set_key": [hashlib.sha256(s.tobytes()).hexdigest()[:32] if len(s) else None for s in sets],
             "bands": [next(bands) if len(s) else [] for s in sets],
+            "parity": parities(sets).tolist(),
         }
 
-    return map_texts(docs, sketch, "doc_id long, n_shingles long, set_key string, bands array<long>")
+    schema = "doc_id long, n_shingles long, set_key string, bands array<long>, parity array<long>"
+    return map_texts(docs, sketch, schema)
 
 
 def _full_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -175,9 +190,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     heads = sketches.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"))
     heads = checkpointed(heads.filter("node is not null"))
     rows = heads.join(sketches.withColumnRenamed("doc_id", "node").drop("set_key"), "node")
-    members = rows.dropDuplicates(["node"]).select("node", "n_shingles", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").count().filter("count > 1").select("band")
-    members = checkpointed(members.join(shared, "band", "left_semi"))
+    rows = checkpointed(rows.dropDuplicates(["node"]))
+    members = rows.select("node", F.explode("bands").alias("band"))
+    sizes = members.groupBy("band").count().filter("count > 1")
+    shared = sizes.select("band", F.ceil(F.col("count") / PART_TEXTS).alias("parts"))
+    members = checkpointed(members.join(shared, "band").join(rows.drop("set_key", "bands"), "node"))
     involved = members.select(F.col("node").alias("doc_id")).distinct()
     sets = checkpointed(_full_sets(texts.join(involved, "doc_id"), words).dropDuplicates(["node"]))
 
@@ -194,49 +211,44 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
 
 
+def _candidates(first: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a text in ``first`` and one of another group in the same bucket.
+
+    Leaves out pairs whose sizes or parities show that they are less than ``percent``
+    % similar. Each part of a large bucket meets a copy of the bucket's ``first`` rows.
+    """
+    first = first.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    other = members.select(
+        "band",
+        F.pmod(F.xxhash64("node"), "parts").alias("part"),
+        *(F.col(c).alias(f"{c}_b") for c in ("node", "group", "n_shingles", "parity")),
+    )
+    turned = [F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(PARITY_BITS // 64)]
+    return (
+        first.join(other, ["band", "part"])
+        .filter("group <> group_b")
+        .filter(f"100 * least(n_shingles, n_shingles_b) >= {percent} * greatest(n_shingles, n_shingles_b)")
+        .filter((100 + percent) * sum(turned) <= (100 - percent) * (F.col("n_shingles") + F.col("n_shingles_b")))
+        .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
+        .distinct()
+    )
+
+
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect every component: stars first, then what they left apart."""
-    similar_size = f"100 * least(n_shingles, n_shingles_b) >= {percent} * greatest(n_shingles, n_shingles_b)"
-    placed = members.withColumn("group", F.col("node"))
-    links, judged = None, None
-    for round_ in range(STAR_ROUNDS + 1):
-        first = placed
-        stars = round_ == 0 or (round_ < STAR_ROUNDS and _pairs_left(placed) > 10 * sets.count())
-        if stars:
-            # Another text leads each bucket in each round.
-            order = F.col("node") if round_ == 0 else F.xxhash64("node", F.lit(round_))
-            lead = F.min_by(F.struct("node", "group", "n_shingles"), order)
-            first = placed.groupBy("band").agg(lead.alias("lead")).select("band", "lead.*")
-        other = placed.select("band", *(F.col(c).alias(f"{c}_b") for c in ("node", "group", "n_shingles")))
-        pairs = (
-            first.join(other, "band")
-            .filter("group <> group_b and node <> node_b")
-            .filter(similar_size)
-            .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
-            .distinct()
-        )
-        pairs = checkpointed(pairs if judged is None else pairs.join(judged, ["a", "b"], "left_anti"))
-        new = checkpointed(_confirmed(pairs, sets, percent))
-        judged = pairs if judged is None else judged.union(pairs)
-        links = new if links is None else links.union(new)
-        if not stars:
-            return links
-        # Texts with the same smallest neighbour are connected already. Buckets that
-        # hold one such group have nothing left to link.
-        nearest = links.select("a", "b").union(links.select("b", "a")).groupBy(F.col("a").alias("node"))
-        groups = nearest.agg(F.min("b").alias("near"))
-        placed = members.join(groups, "node", "left").select(
-            *members.columns, F.coalesce(F.least("node", "near"), "node").alias("group")
-        )
-        apart = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-        placed = checkpointed(placed.join(apart.filter("low < high").select("band"), "band", "left_semi"))
-
-
-def _pairs_left(placed: DataFrame) -> int:
-    """Pairs of different groups that share a bucket, counted once a bucket."""
-    sizes = placed.groupBy("band", "group").count()
-    pairs = sizes.groupBy("band").agg((F.sum("count") ** 2 - F.sum(F.col("count") ** 2)).alias("pairs"))
-    return pairs.agg(F.coalesce(F.sum("pairs"), F.lit(0)) / 2).first()[0]
+    leads = members.groupBy("band").agg(F.min("node").alias("node"))
+    alone = members.withColumn("group", F.col("node"))
+    stars = _candidates(alone.join(leads, ["band", "node"], "left_semi"), alone, percent)
+    links = checkpointed(_confirmed(stars, sets, percent))
+
+    group = F.coalesce("component", "node").alias("group")
+    placed = members.join(connected_components(links), "node", "left").select(*members.columns, group)
+    # Of two texts in different groups, one at least is outside the bucket's largest group.
+    groups = placed.groupBy("band", "group").count().groupBy("band")
+    largest = groups.agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("groups"))
+    placed = checkpointed(placed.join(largest.filter("groups > 1").drop("groups"), "band"))
+    apart = _candidates(placed.filter("group <> largest"), placed, percent)
+    return links.union(checkpointed(_confirmed(apart, sets, percent)))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
