@@ -132,6 +132,38 @@ def test_near_duplicates(docs, texts, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_many_edits_of_one_text(spark, monkeypatch):
+    """Texts made up from one base, about as similar as the threshold."""
+    monkeypatch.setattr(near_dedup, "PART_TEXTS", 7)
+    base, pick = invented(11, 150).split(), random.Random(5)
+    texts = []
+    for k in range(80):
+        words = list(base)
+        for at in pick.sample(range(150), k % 9):
+            words[at] = f"y{k}x{at}"
+        texts.append(" ".join(words))
+    sets = [shingles(t, 4) for t in texts]
+    links = [(a, b) for b in range(80) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    component = list(range(80))
+    for _ in texts:
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    assert 1 < len(set(component)) < 60
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_dedup.near_duplicates(docs, 4).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(component))
+
+
+def test_parity_bits_never_outnumber_differences():
+    pick = np.random.default_rng(4)
+    pool = pick.integers(0, 1 << 63, 900, np.uint64)
+    sets = [np.unique(pick.choice(pool, size)) for size in (0, 1, 50, 60, 800, 850)]
+    bits = near_dedup.parities(sets)
+    for x, s in zip(bits, sets):
+        for y, t in zip(bits, sets):
+            assert sum(int(v).bit_count() for v in (x ^ y).view(np.uint64)) <= len(np.setxor1d(s, t))
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(10, 60)] + [(5, 4)], "a long, b long")
     spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
