@@ -444,14 +444,14 @@ def fitted_salary_models(spark: SparkSession, data_dir: str):
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _FITTED:
         staging = new_work_dir(spark, "model-rows")
-        _FITTED[key] = train_salary_models(processed_postings(spark, data_dir), staging=staging)
+        _FITTED[key] = train_salary_models(staged_postings(spark, data_dir), staging=staging)
     return _FITTED[key]
 
 
 def _training(spark, data_dir):
     from hirescope.ml.models import training_set
 
-    return training_set(processed_postings(spark, data_dir))
+    return training_set(staged_postings(spark, data_dir))
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -544,7 +544,7 @@ def score_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and predicted salary of every salaried posting, with the actual range."""
     scored = _scored_all(spark, data_dir)
-    rows = select_features(spark, data_dir)
+    rows = fitted_salary_models(spark, data_dir).training.rows
     bounds = rows.select(F.struct(F.min("salary_avg").alias("lo"), F.max("salary_avg").alias("hi"))).scalar()
     return scored.select(
         "model", "seq", "salary_avg", "prediction", bounds.getField("lo").alias("actual_min"), bounds.getField("hi").alias("actual_max")

@@ -34,8 +34,6 @@ FEATURE_COLUMNS = ["seq", TARGET, *CATEGORICAL, *NUMERIC, "skills"]
 TEST_FRACTION = 0.2
 SPLIT_SALT = "split:"
 _SPLIT_BUCKETS = 10_000
-# Largest number of distinct training categories per column or skill features.
-MAX_CATEGORIES = 100_000
 
 
 def select_features(processed: DataFrame) -> DataFrame:
@@ -89,12 +87,7 @@ def fit_preparation(train: DataFrame, vocabulary_features: list[str]) -> Prepara
         *[F.collect_set(c).alias(f"{c}_set") for c in CATEGORICAL],
         *[F.median(F.col(c).cast("double")).alias(c) for c in NUMERIC],
     ).first()
-    categories = {}
-    for c in CATEGORICAL:
-        values = first[f"{c}_set"]
-        if len(values) > MAX_CATEGORIES:
-            raise ValueError(f"{c} has more than {MAX_CATEGORIES} training categories")
-        categories[c] = sorted(values)
+    categories = {c: sorted(first[f"{c}_set"]) for c in CATEGORICAL}
     medians = {c: float(first[c]) if first[c] is not None else 0.0 for c in NUMERIC}
     filled = train.select(*[F.coalesce(F.col(c).cast("double"), F.lit(medians[c])).alias(c) for c in NUMERIC])
     stats = filled.agg(
@@ -130,7 +123,7 @@ def standardize_numeric(df: DataFrame, prep: Preparation) -> DataFrame:
 
 
 def feature_layout(df_or_spark, prep: Preparation) -> DataFrame:
-    """The feature table (feature, position) of a preparation, small by construction."""
+    """The feature table (position, feature) of a preparation."""
     spark = getattr(df_or_spark, "sparkSession", df_or_spark)
     return spark.createDataFrame(list(enumerate(prep.feature_names())), "position int, feature string")
 
@@ -142,7 +135,7 @@ def one_hot_long(df: DataFrame, prep: Preparation) -> DataFrame:
     a value absent from the training rows finds nothing and gives null.
     """
     imputed = impute_categories(df, prep.categorical)
-    layout = F.broadcast(feature_layout(df, prep).select(F.col("feature").alias("_known")))
+    layout = feature_layout(df, prep).select(F.col("feature").alias("_known"))
     parts = []
     for c in prep.categorical:
         candidate = imputed.select("seq", F.lit(c).alias("column"), F.concat(F.lit(f"{c}_"), F.col(c)).alias("_cand"))
@@ -156,7 +149,7 @@ def one_hot_long(df: DataFrame, prep: Preparation) -> DataFrame:
 
 def assembled_long(df: DataFrame, prep: Preparation) -> DataFrame:
     """Non-zero entries of each posting's feature vector: (seq, position, feature, value)."""
-    layout = F.broadcast(feature_layout(df, prep))
+    layout = feature_layout(df, prep)
     numeric = standardize_numeric(df, prep).select(
         "seq",
         F.explode(

@@ -138,3 +138,17 @@ def test_unseen_categories_score(spark, fitted):
 def test_preparation_round_trip_fields():
     prep = Preparation({"a": ["x"]}, {"n": 1.0}, {"n": 0.0}, {"n": 0.0}, ["skill_y"], numeric=("n",), categorical=("a",))
     assert prep.feature_names() == ["n_z", "a_x", "skill_y"]
+
+
+def test_predicted_vs_actual_ranges_over_all_salaried_rows(spark, fitted, small_dir, monkeypatch):
+    monkeypatch.setattr(catalog, "fitted_salary_models", lambda *_: fitted)
+    salaries = [r.salary_avg for r in fitted.training.rows.select("salary_avg").collect()]
+    found = catalog.predicted_vs_actual(spark, small_dir).collect()
+    assert len(found) == len(fitted.models) * len(salaries)
+    assert {(r.actual_min, r.actual_max) for r in found} == {(min(salaries), max(salaries))}
+
+
+@pytest.mark.parametrize("name", ["one_hot", "impute_medians", "standardize_numeric", "assemble_features"])
+def test_preparation_queries_read_stored_rows(spark, small_dir, name):
+    plan = getattr(catalog, name)(spark, small_dir)._jdf.queryExecution().toString()
+    assert "processed-" in plan and "raw_postings" not in plan
