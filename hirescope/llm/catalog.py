@@ -68,8 +68,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without later copies of runs of two or more lines."""
-    return line_dedup.drop_repeated_lines(load_table(spark, data_dir, "documents"), 2)
+    """Each document without later copies of runs of two or more lines and of lines of 50 or more words."""
+    return line_dedup.drop_repeated_lines(load_table(spark, data_dir, "documents"), 2, 50)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ all places by the lines that follow them: the ranks of ``k`` lines at a place an
 ``k`` lines later give the rank of ``2k`` lines. That is a suffix array over line ids,
 cut at the least run length. Places of equal rank share at least that many lines, so
 together they cover every maximal repeated run. All copies but the first are deleted.
+A long line can be a passage by itself; on request one is enough, whatever stands around it.
 """
 
 from __future__ import annotations
@@ -15,13 +16,22 @@ from pyspark.sql import functions as F
 from hirescope.llm.columns import id_and_text
 from hirescope.session import ensure_checkpoint_dir
 
+# Thai, Japanese and Chinese characters: scripts without spaces, where each character counts as a word.
+UNSPACED = r"\u0e00-\u0e7f\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\x{20000}-\x{323af}"
+
 
 def _rank(places: DataFrame, keys: list[str]) -> DataFrame:
     """``places`` whose ``keys`` occur more than once, with their rank in the order of ``keys``."""
     # Copies are counted within each task first, so a common line is one row a task.
     shared = places.groupBy(*keys).count().filter("count > 1").select(*keys)
     ranks = shared.orderBy(*keys).withColumn("rank", F.monotonically_increasing_id()).checkpoint()
-    return places.join(ranks, keys).select("doc_id", "at", "rank")
+    return places.join(ranks, keys).drop(*keys)
+
+
+def _has_words(line: Column, words: int) -> Column:
+    """Whether ``line`` has at least ``words`` words."""
+    # Possessive, so a word is never split and a failed match isn't tried again.
+    return line.rlike(rf"^(?:\s*+(?:[{UNSPACED}]|[^\s{UNSPACED}]++)){{{words}}}")
 
 
 def _later(lines: int) -> Column:
@@ -29,9 +39,18 @@ def _later(lines: int) -> Column:
     return F.max("rank").over(Window.partitionBy("doc_id").orderBy("at").rangeBetween(lines, lines))
 
 
-def repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
-    """``doc_id`` and ``at`` of each line in a later copy of a run of at least ``min_lines`` lines.
+def _later_copies(ranked: DataFrame, lines: int) -> DataFrame:
+    """``doc_id`` and ``at`` of each line in the runs of ``lines`` lines that aren't the first of their rank."""
+    first = ranked.groupBy("rank").agg(F.min(F.struct("doc_id", "at")).alias("first"))
+    later = ranked.join(first, "rank").filter(F.struct("doc_id", "at") != F.col("first"))
+    return later.select("doc_id", F.explode(F.sequence(F.col("at"), F.col("at") + (lines - 1))).alias("at"))
 
+
+def repeated_lines(docs: DataFrame, min_lines: int = 2, long_line: int | None = None) -> DataFrame:
+    """``doc_id`` and ``at`` of each line in a later copy of a run.
+
+    A run is at least ``min_lines`` lines or, when ``long_line`` is given, one line of
+    at least so many words.
     ``at`` counts a document's lines that aren't blank, from 0. Copies are later when
     their document has a larger id, or when they start later in the same one.
     """
@@ -40,29 +59,30 @@ def repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     places = id_and_text(docs).filter("doc_id is not null").select("doc_id", F.posexplode(lines).alias("at", "line"))
     # Two hashes with different seeds make an id of 128 bits.
     keys = [F.xxhash64("line").alias("x"), F.xxhash64(F.lit(1), "line").alias("y")]
-    ranked = _rank(places.select("doc_id", "at", *keys), ["x", "y"])
+    is_long = F.lit(False) if long_line is None else _has_words(F.col("line"), long_line)
+    ranked = _rank(places.select("doc_id", "at", is_long.alias("is_long"), *keys), ["x", "y"]).checkpoint()
+    long_lines = _later_copies(ranked.filter("is_long"), 1)
     known = 1
     while known < min_lines:
         step = min(known, min_lines - known)
         pairs = ranked.select("doc_id", "at", F.col("rank").alias("x"), _later(step).alias("y")).dropna()
         ranked = _rank(pairs, ["x", "y"]).checkpoint()
         known += step
-    first = ranked.groupBy("rank").agg(F.min(F.struct("doc_id", "at")).alias("first"))
-    later = ranked.join(first, "rank").filter(F.struct("doc_id", "at") != F.col("first"))
-    covered = F.explode(F.sequence(F.col("at"), F.col("at") + (min_lines - 1)))
-    return later.select("doc_id", covered.alias("at")).distinct()
+    return _later_copies(ranked, min_lines).union(long_lines).distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line: int | None = None) -> DataFrame:
     """One row per document with its text without later copies of line runs.
 
+    A run is at least ``min_lines`` lines or, when ``long_line`` is given, one line of
+    at least so many words.
     Lines are compared as they are. Blank lines don't count as lines of a run and stay.
     A null text is empty. A row without an id is left alone; rows that repeat an id
     count as one text, so such ids should be made unique first.
 
     Columns: ``doc_id``, ``n_lines`` (not blank), ``n_removed`` and ``text``.
     """
-    removed = repeated_lines(docs, min_lines).groupBy("doc_id").agg(F.collect_set("at").alias("removed"))
+    removed = repeated_lines(docs, min_lines, long_line).groupBy("doc_id").agg(F.collect_set("at").alias("removed"))
     lines = F.split("text", "\n")
     texts = id_and_text(docs).join(removed, "doc_id", "left")
     numbered = F.filter(F.transform(lines, lambda line, i: F.when(F.trim(line) != "", i)), lambda i: i.isNotNull())

@@ -202,6 +202,15 @@ def test_repeated_lines(docs, texts, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_long_line_between_unlike_neighbours(spark):
+    # Made-up passages: one of 50 words, one of 49 and one in a script without spaces.
+    long, short, unspaced = invented(21, 50), invented(22, 49), "".join(chr(0x4E00 + k) for k in range(50))
+    texts = [f"a\n{long}\nb\n{short}\nc\n{unspaced}", f"d\n{long}\ne", f"f\n{short}\ng", long, f"{unspaced}\n\nh\n{long}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.n_removed, r.text) for r in line_dedup.drop_repeated_lines(rows, 2, 50).collect()}
+    assert found == {0: (0, texts[0]), 1: (1, "d\ne"), 2: (0, texts[2]), 3: (1, ""), 4: (2, "\nh")}
+
+
 def test_pieces_equal_the_library(docs, texts):
     model = tokenizer_file("piece_bpe_32k.model")
     library, codec = sentencepiece.SentencePieceProcessor(model_proto=model), PieceCodec(model)
