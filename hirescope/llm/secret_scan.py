@@ -9,10 +9,11 @@ whose header is a JSON object naming an algorithm.
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import json
 import re
+from bisect import bisect_left
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,8 +27,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 MIN_VALUE, MIN_ACCESS = 6, 20
 
-# Line breaks may split a base64 body, as they do in key files.
-BASE64_RUN = re.compile(r"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+# Line breaks may split a base64 body, as they do in key files. In YAML the lines are
+# indented, and in JSON the breaks are escaped.
+LINE_BREAK = re.compile(r"(?:[\x20\t]*(?:[\r\n]|\\+[rn]))+[\x20\t]*")
+BASE64_RUN = re.compile(rf"[A-Za-z0-9+/]{{40,}}(?:{LINE_BREAK.pattern}[A-Za-z0-9+/]+)*={{0,2}}")
 HEX_RUN = re.compile(r"[0-9A-Fa-f]{48,}")
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]*\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
@@ -37,6 +40,9 @@ KINDS = ("assign", "access", "hex", "der_key", "ssh_key", "signed_token")
 INTEGER, BIT_STRING, OCTET_STRING, NULL, OBJECT_ID, SEQUENCE, SET = 0x02, 0x03, 0x04, 0x05, 0x06, 0x30, 0x31
 SSH_NAMES = (b"ssh-rsa", b"ssh-dss", b"ssh-ed25519", b"ecdsa-sha2-")
 SSH_PRIVATE = b"openssh-key-v1\0"
+# Length-prefixed fields of a public SSH key, its name included.
+SSH_FIELDS = {b"ssh-rsa": 3, b"ssh-dss": 5, b"ssh-ed25519": 2}
+SSH_FIELDS |= {b"ecdsa-sha2-nistp" + size: 3 for size in (b"256", b"384", b"521")}
 
 
 def _der_children(data: bytes) -> list[tuple[int, bytes]] | None:
@@ -115,12 +121,66 @@ def _decoded_kind(data: bytes) -> str | None:
     return "ssh_key" if is_ssh_key(data) else None
 
 
-def _base64_kind(body: str) -> str | None:
-    digits = re.sub(r"[\r\n=]", "", body)
-    try:
-        return _decoded_kind(base64.b64decode(digits + "=" * (-len(digits) % 4)))
-    except binascii.Error:
-        return None
+def _decode(digits: str) -> bytes:
+    """The whole bytes in ``digits``, which may lack padding."""
+    digits = digits[: len(digits) - (len(digits) % 4 == 1)]
+    return base64.b64decode(digits + "=" * (-len(digits) % 4))
+
+
+def _after_fields(data: bytes, at: int, count: int) -> int:
+    """Where ``count`` length-prefixed fields from ``at`` on end."""
+    for _ in range(count):
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+    return at
+
+
+def _leading_key(digits: str, at: int) -> bytes:
+    """What a key at ``digits[at:]`` would hold by its own lengths; empty when none starts there."""
+    head = _decode(digits[at : at + 48])
+    if head[:1] == bytes([SEQUENCE]) and len(head) > 6:
+        size = head[1] & 0x7F if head[1] >= 0x80 else 0
+        length = 2 + size + (int.from_bytes(head[2 : 2 + size], "big") if size else head[1])
+        return _decode(digits[at : at + _n_digits(length)]) if size <= 4 else b""
+    if head.startswith(SSH_PRIVATE):
+        # Cipher, key derivation and its options; the number of keys, which is 1; both halves.
+        data = _decode(digits[at:])
+        return data[: _after_fields(data, _after_fields(data, len(SSH_PRIVATE), 3) + 4, 2)]
+    if head[4:].startswith(SSH_NAMES):
+        data = _decode(digits[at:])
+        fields = SSH_FIELDS.get(data[4 : _after_fields(data, 0, 1)])
+        return data[: _after_fields(data, 0, fields)] if fields else data
+    return b""
+
+
+def _n_digits(n_bytes: int) -> int:
+    """Base64 digits of ``n_bytes`` bytes, without padding."""
+    return -(-n_bytes * 4 // 3)
+
+
+def _base64_keys(run: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, kind) of the keys in a base64 run.
+
+    A key starts with a line and ends where its own lengths say. Lines before and
+    after it may be plain words or other keys.
+    """
+    breaks = [m.span() for m in LINE_BREAK.finditer(run)]
+    starts = [0, *(end for _, end in breaks)]
+    # How many digits stand before each line.
+    before = [0]
+    for start, (end, _) in zip(starts, breaks):
+        before.append(before[-1] + end - start)
+    digits = LINE_BREAK.sub("", run).rstrip("=")
+    done = 0
+    for start, at in zip(starts, before):
+        if at < done:
+            continue
+        data = _leading_key(digits, at)
+        if kind := _decoded_kind(data):
+            done = at + _n_digits(len(data))
+            line = bisect_left(before, done) - 1
+            end = starts[line] + done - before[line]
+            tail = run[end : end + 2]
+            yield start, end + len(tail) - len(tail.lstrip("=")), kind
 
 
 def base_spans(text: str) -> list[tuple[int, int, str]]:
@@ -137,11 +197,9 @@ def confirmed_spans(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of candidates whose decoded structure is a key or token."""
     spans = []
     for m in BASE64_RUN.finditer(text):
-        # A plain word on the next line may look like the end of a wrapped body.
-        for body in dict.fromkeys((m[0], m[0].rpartition("\n")[0], m[0].partition("\n")[0])):
-            if kind := _base64_kind(body):
-                spans.append((m.start(), m.start() + len(body), kind))
-                break
+        # A run may begin with the letter of an escaped line break.
+        skip = m.start() + (text[m.start() - 1 : m.start()] == "\\" and m[0][0] in "rn")
+        spans += [(skip + start, skip + end, kind) for start, end, kind in _base64_keys(text[skip : m.end()])]
     for m in HEX_RUN.finditer(text):
         if kind := _decoded_kind(bytes.fromhex(m[0][: len(m[0]) // 2 * 2])):
             spans.append((m.start(), m.end(), kind))

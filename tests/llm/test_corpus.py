@@ -261,6 +261,30 @@ def test_secrets_are_confirmed_by_structure(docs, texts):
     assert secret_scan.scan_secrets(docs).count() == len(texts)
 
 
+def test_wrapped_keys_are_found_whole():
+    # Made-up keys: RSA-like ones of nine small numbers, and an SSH one of equal bytes.
+    number = lambda n: b"\x02\x81\x80" + bytes([n]) * 128
+    field = lambda data: len(data).to_bytes(4, "big") + data
+    body = b"".join(number(n) for n in range(1, 10))
+    der = b"\x30\x82" + len(body).to_bytes(2, "big") + body
+    ssh = field(b"ssh-dss") + b"".join(field(bytes([n]) * 129) for n in range(4))
+    for kind, data in (("der_key", der), ("ssh_key", ssh)):
+        digits = base64.b64encode(data).decode()
+        lines = re.findall(".{1,64}", digits)
+        for gap in ("\n", "\r\n", "\n    ", "\\n", "\\r\\n", "\\\\n"):
+            key = gap.join(lines)
+            for before in ("-----BEGIN KEY-----", "-----BEGIN KEY-----" + gap + "ab" * 32):
+                for after in ("-----END KEY-----", "word", "word" + gap + "words" + gap + "a b"):
+                    # Without padding, a word after the key looks like more of it.
+                    for whole in {key, key.rstrip("=")}:
+                        text = before + gap + whole + gap + after
+                        start = text.index(lines[0])
+                        found = secret_scan.confirmed_spans(text)
+                        assert found == [(start, start + len(whole), kind)], (gap, before, after)
+        two = digits.rstrip("=") + "\n" + digits
+        assert [two[a:b] for a, b, _ in secret_scan.confirmed_spans(two)] == two.split("\n")
+
+
 def test_toxicity_on_held_out_texts(spark, empty):
     # 'grumble' and 'snarl' stand for insults.
     rows = []
