@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.llm.columns import id_and_text, lower_ascii, map_texts
@@ -22,24 +22,35 @@ def _hash_batch(batch: pa.RecordBatch) -> dict:
     # bytes.lower() changes A-Z only.
     return {
         "doc_id": batch.column("doc_id"),
+        "raw_sha256": [hashlib.sha256(t).digest() for t in texts],
         "text_sha256": [hashlib.sha256(t.lower()).hexdigest() for t in texts],
     }
 
 
+def _raw_sha256(text: Column) -> Column:
+    """Tells apart the texts of rows that repeat an id."""
+    return F.unhex(F.sha2(text.cast("binary"), 256))
+
+
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document with the group of equal texts it belongs to.
 
     Texts are equal when their bytes are, after lower-casing A-Z. The document
     with the largest id stays. A null text counts as empty, so all empty texts
-    form one group. Rows that repeat an id count towards ``group_size`` and stay
-    or go together; a row without an id never outlives one that has one.
+    form one group. Rows that repeat an id and a text count towards ``group_size``
+    and stay or go together; a row without an id never outlives one that has one.
 
     Columns: ``doc_id``, ``keep_id`` (the document that stays), ``group_size``,
     ``kept``, ``text_sha256`` (of the lower-cased text).
     """
+    return _grouped(docs).drop("raw_sha256")
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``exact_duplicates`` and the hash of each text as it is."""
     ensure_checkpoint_dir(docs.sparkSession)
     texts = id_and_text(docs)
-    hashed = map_texts(texts, _hash_batch, "doc_id long, text_sha256 string").checkpoint()
+    hashed = map_texts(texts, _hash_batch, "doc_id long, raw_sha256 binary, text_sha256 string").checkpoint()
     content_hash = F.substring("text_sha256", 1, 32)
     shared = (
         hashed.groupBy(content_hash.alias("content_hash")).count().filter("count > 1").select("content_hash")
@@ -48,7 +59,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     # Grouping by the text itself compares the bytes. Copies collapse within
     # each task, so a group of any size sends one text per task.
     groups = (
-        texts.join(suspects.distinct(), "doc_id")
+        texts.withColumn("raw_sha256", _raw_sha256(F.col("text")))
+        .join(suspects.distinct(), ["doc_id", "raw_sha256"])
         .groupBy("text_sha256", lower_ascii(F.col("text")).alias("text"))
         .agg(F.max("doc_id").alias("group_keep"), F.count("*").alias("copies"))
         .drop("text")
@@ -60,6 +72,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"),
         F.coalesce(F.col("doc_id") == keep_id, F.lit(False)).alias("kept"),
         "text_sha256",
+        "raw_sha256",
     )
 
 
@@ -68,5 +81,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Rows without an id can't be compared and stay.
     """
-    dropped = exact_duplicates(docs).filter("not kept and doc_id is not null").select("doc_id")
-    return docs.join(dropped.distinct(), "doc_id", "left_anti").select(*docs.columns)
+    dropped = _grouped(docs).filter("not kept and doc_id is not null")
+    dropped = dropped.select(F.col("doc_id").alias("dropped_id"), F.col("raw_sha256").alias("dropped_sha256")).distinct()
+    same_text = _raw_sha256(F.coalesce(docs["text"], F.lit(""))) == dropped["dropped_sha256"]
+    return docs.join(dropped, (docs["doc_id"] == dropped["dropped_id"]) & same_text, "left_anti")

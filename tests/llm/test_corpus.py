@@ -66,6 +66,15 @@ def test_exact_duplicates(docs, texts, empty):
     assert exact_dedup.exact_duplicates(empty).count() == 0
 
 
+def test_exact_duplicates_when_an_id_repeats(spark):
+    rows = [(5, "A"), (5, "B"), (6, "A"), (6, "b"), (5, "C"), (5, None), (None, "C")]
+    docs, three = (spark.createDataFrame(r, "doc_id long, text string") for r in (rows, rows[:3]))
+    found = [(r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.exact_duplicates(three).collect()]
+    assert sorted(found) == [(5, 5, 1, True), (5, 6, 2, False), (6, 6, 2, True)]
+    assert sorted(map(tuple, exact_dedup.drop_exact_duplicates(three).collect())) == [(5, "B"), (6, "A")]
+    assert set(map(tuple, exact_dedup.drop_exact_duplicates(docs).collect())) == {*rows[2:]}
+
+
 def without_passages(texts: dict[int, bytes], length: int) -> dict[int, tuple]:
     """Brute force over every window."""
     seen, result = set(), {}
