@@ -33,6 +33,18 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, UPPER, UPPER.lower())
 
 
+def raw_sha256(text: Column) -> Column:
+    """SHA-256 of a text as it is, which tells apart the texts of rows that repeat an id."""
+    return F.unhex(F.sha2(text.cast("binary"), 256))
+
+
+def without_rows(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose id and text are in ``gone`` (``doc_id``, ``raw_sha256``)."""
+    gone = gone.select(F.col("doc_id").alias("gone_id"), F.col("raw_sha256").alias("gone_sha256")).distinct()
+    same_text = raw_sha256(F.coalesce(docs["text"], F.lit(""))) == gone["gone_sha256"]
+    return docs.join(gone, (docs["doc_id"] == gone["gone_id"]) & same_text, "left_anti")
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` from a reliable checkpoint, with the shuffle files behind it freed at once.
 

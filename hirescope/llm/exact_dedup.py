@@ -10,10 +10,10 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.llm.columns import id_and_text, lower_ascii, map_texts
+from hirescope.llm.columns import id_and_text, lower_ascii, map_texts, raw_sha256, without_rows
 from hirescope.session import ensure_checkpoint_dir
 
 
@@ -27,11 +27,6 @@ def _hash_batch(batch: pa.RecordBatch) -> dict:
     }
 
 
-def _raw_sha256(text: Column) -> Column:
-    """Tells apart the texts of rows that repeat an id."""
-    return F.unhex(F.sha2(text.cast("binary"), 256))
-
-
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document with the group of equal texts it belongs to.
 
@@ -59,7 +54,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
     # Grouping by the text itself compares the bytes. Copies collapse within
     # each task, so a group of any size sends one text per task.
     groups = (
-        texts.withColumn("raw_sha256", _raw_sha256(F.col("text")))
+        texts.withColumn("raw_sha256", raw_sha256(F.col("text")))
         .join(suspects.distinct(), ["doc_id", "raw_sha256"])
         .groupBy("text_sha256", lower_ascii(F.col("text")).alias("text"))
         .agg(F.max("doc_id").alias("group_keep"), F.count("*").alias("copies"))
@@ -81,7 +76,4 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Rows without an id can't be compared and stay.
     """
-    dropped = _grouped(docs).filter("not kept and doc_id is not null")
-    dropped = dropped.select(F.col("doc_id").alias("dropped_id"), F.col("raw_sha256").alias("dropped_sha256")).distinct()
-    same_text = _raw_sha256(F.coalesce(docs["text"], F.lit(""))) == dropped["dropped_sha256"]
-    return docs.join(dropped, (docs["doc_id"] == dropped["dropped_id"]) & same_text, "left_anti")
+    return without_rows(docs, _grouped(docs).filter("not kept and doc_id is not null"))

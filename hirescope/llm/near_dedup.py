@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.llm.columns import checkpointed, id_and_text, map_texts
+from hirescope.llm.columns import checkpointed, id_and_text, map_texts, raw_sha256, without_rows
 from hirescope.llm.components import connected_components
 from hirescope.session import ensure_checkpoint_dir
 
@@ -131,7 +131,8 @@ def _texts(batch: pa.RecordBatch) -> list[bytes]:
 
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
     def sketch(batch: pa.RecordBatch) -> dict:
-        sets = shingle_sets(_texts(batch), words)
+        texts = _texts(batch)
+        sets = shingle_sets(texts, words)
         values = signatures([s for s in sets if len(s)]).reshape(-1, BANDS, ROWS)
         keys = np.zeros(values.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for k in range(ROWS):
@@ -139,19 +140,20 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
         bands = iter(keys.view(np.int64).tolist())
         return {
             "doc_id": batch.column("doc_id"),
+            "raw_sha256": [hashlib.sha256(t).digest() for t in texts],
             "n_shingles": [len(s) for s in sets],
             "set_key": [hashlib.sha256(s.tobytes()).hexdigest()[:32] if len(s) else None for s in sets],
             "bands": [next(bands) if len(s) else [] for s in sets],
             "parity": parities(sets).tolist(),
         }
 
-    schema = "doc_id long, n_shingles long, set_key string, bands array<long>, parity array<long>"
+    schema = "doc_id long, raw_sha256 binary, n_shingles long, set_key string, bands array<long>, parity array<long>"
     return map_texts(docs, sketch, schema)
 
 
 def _full_sets(docs: DataFrame, words: int) -> DataFrame:
     def full(batch: pa.RecordBatch) -> dict:
-        return {"node": batch.column("doc_id"), "shingles": [s.tobytes() for s in shingle_sets(_texts(batch), words)]}
+        return {"node": batch.column("node"), "shingles": [s.tobytes() for s in shingle_sets(_texts(batch), words)]}
 
     return map_texts(docs, full, "node long, shingles binary")
 
@@ -179,28 +181,38 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     A-Z and split at white space, have at least ``percent`` % of their union in
     common. A text with fewer words is a single shingle; a null, empty or blank text
     has none and is linked with nothing. Equal sets are compared as one. Rows that
-    repeat an id share a component; a row without an id belongs to none.
+    repeat an id are placed by their own texts; a row without an id belongs to none.
 
     Columns: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that the
     document reaches over links) and ``kept`` (whether that is its own).
     """
+    return _placed(docs, words, percent).drop("raw_sha256")
+
+
+def _placed(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``near_duplicates`` and the hash of each text as it is."""
     ensure_checkpoint_dir(docs.sparkSession)
     texts = id_and_text(docs)
     sketches = checkpointed(_sketches(texts, words))
-    heads = sketches.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"))
-    heads = checkpointed(heads.filter("node is not null"))
-    rows = heads.join(sketches.withColumnRenamed("doc_id", "node").drop("set_key"), "node")
-    rows = checkpointed(rows.dropDuplicates(["node"]))
+    # Each distinct set is a node with a number of its own, since ids may repeat. Numbers
+    # follow the ids, so buckets that share texts tend to share their first one too.
+    heads = sketches.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+    heads = heads.filter("doc_id is not null").orderBy("doc_id", "set_key")
+    heads = checkpointed(heads.withColumn("node", F.monotonically_increasing_id()))
+    rows = checkpointed(heads.join(sketches, ["set_key", "doc_id"]).drop("set_key").dropDuplicates(["node"]))
     members = rows.select("node", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").count().filter("count > 1")
     shared = sizes.select("band", F.ceil(F.col("count") / PART_TEXTS).alias("parts"))
-    members = checkpointed(members.join(shared, "band").join(rows.drop("set_key", "bands"), "node"))
-    involved = members.select(F.col("node").alias("doc_id")).distinct()
-    sets = checkpointed(_full_sets(texts.join(involved, "doc_id"), words).dropDuplicates(["node"]))
+    members = checkpointed(members.join(shared, "band").join(rows.select("node", "n_shingles", "parity"), "node"))
+    involved = rows.join(members.select("node").distinct(), "node").select("node", "doc_id", "raw_sha256")
+    involved = texts.withColumn("raw_sha256", raw_sha256(F.col("text"))).join(involved, ["doc_id", "raw_sha256"])
+    sets = checkpointed(_full_sets(involved.select("node", "text"), words).dropDuplicates(["node"]))
 
     components = connected_components(_links(members, sets, percent))
-    placed = heads.join(components, "node", "left").select(
-        "set_key", F.coalesce("component", "node").alias("component_id")
+    smallest = heads.select(F.col("node").alias("component"), F.col("doc_id").alias("component_id"))
+    linked = components.join(smallest, "component").select("node", "component_id")
+    placed = heads.join(linked, "node", "left").select(
+        "set_key", F.coalesce("component_id", "doc_id").alias("component_id")
     )
     component = F.coalesce("component_id", "doc_id")
     return sketches.join(placed, "set_key", "left").select(
@@ -208,6 +220,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "n_shingles",
         component.alias("component_id"),
         F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept"),
+        "raw_sha256",
     )
 
 
@@ -253,5 +266,4 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each component; rows without an id stay."""
-    dropped = near_duplicates(docs, words, percent).filter("not kept and doc_id is not null").select("doc_id")
-    return docs.join(dropped.distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return without_rows(docs, _placed(docs, words, percent).filter("not kept and doc_id is not null"))

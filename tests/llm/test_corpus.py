@@ -141,6 +141,16 @@ def test_near_duplicates(docs, texts, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_when_an_id_repeats(spark):
+    # Two made-up texts share id 5; each has a near copy under another id.
+    one, two, alone = invented(31, 90), invented(32, 90), invented(33, 90)
+    rows = [(5, one), (5, two), (5, alone), (3, f"{one} end"), (7, f"{two} end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_dedup.near_duplicates(docs, 4).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(3, 3), (5, 3), (5, 5), (5, 5), (7, 5)]
+    assert set(map(tuple, near_dedup.drop_near_duplicates(docs, 4).collect())) == {*rows[1:4]}
+
+
 def test_many_edits_of_one_text(spark, monkeypatch):
     """Texts made up from one base, about as similar as the threshold."""
     monkeypatch.setattr(near_dedup, "PART_TEXTS", 7)
