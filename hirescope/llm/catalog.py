@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.llm import (
+    byte_codec,
     decontamination,
     exact_dedup,
     language_id,
@@ -57,6 +58,11 @@ def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_codec.piece_digests(load_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
+def byte_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document encoded by byte pairs and decoded again, as digests."""
+    return byte_codec.byte_digests(load_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when repeated passages of 100 bytes go."""
     return passage_dedup.drop_repeated_passages(load_table(spark, data_dir, "documents"), with_text=False)
