@@ -40,9 +40,13 @@ class ByteCodec:
 
     def __init__(self, ranks: bytes):
         table = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, ranks.splitlines())}
-        coding = functools.partial(tiktoken.Encoding, mergeable_ranks=table, special_tokens={})
-        self.words = coding("words", pat_str=PATTERN)
-        self.runs = coding("runs", pat_str=r"\s+")
+        self.coding = functools.partial(tiktoken.Encoding, mergeable_ranks=table, special_tokens={})
+        self.words = self.coding("words", pat_str=PATTERN)
+
+    @functools.cached_property
+    def runs(self) -> tiktoken.Encoding:
+        """Encodes a run of white space in one piece."""
+        return self.coding("runs", pat_str=r"\s+")
 
     def _parts(self, text: str) -> Iterator[tuple[tiktoken.Encoding, str]]:
         """The text in order, each part with the encoding that cuts it right."""
@@ -61,8 +65,8 @@ class ByteCodec:
             at = to
 
     def encode(self, text: str) -> np.ndarray:
-        ids = [coding.encode_to_numpy(part, disallowed_special=()) for coding, part in self._parts(text)]
-        return np.concatenate(ids).astype(np.int32) if ids else np.zeros(0, np.int32)
+        ids = [np.array(coding.encode_ordinary(part), np.int32) for coding, part in self._parts(text)]
+        return np.concatenate([np.zeros(0, np.int32), *ids])
 
     def decode(self, ids: list[int]) -> bytes:
         return self.words.decode_bytes(ids)
@@ -82,7 +86,8 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
     """
 
     def encode(batch: pa.RecordBatch) -> dict:
-        found = [_codec(ranks).encode(t) for t in batch.column("text").to_pylist()]
+        # One text at a time leaves the Arrow batch: Python objects take several times its room.
+        found = [_codec(ranks).encode(t.as_py()) for t in batch.column("text")]
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         ids = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))
         return {"doc_id": batch.column("doc_id"), "ids": ids}
@@ -97,7 +102,8 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """
 
     def decode(batch: pa.RecordBatch) -> dict:
-        texts = [None if ids is None else _codec(ranks).decode(ids) for ids in batch.column("ids").to_pylist()]
+        rows = (ids.values.to_numpy().tolist() if ids.is_valid else None for ids in batch.column("ids"))
+        texts = [None if ids is None else _codec(ranks).decode(ids) for ids in rows]
         return {"doc_id": batch.column("doc_id"), "ids": batch.column("ids"), "decoded": texts}
 
     return map_texts(encoded.select("doc_id", "ids"), decode, "doc_id long, ids array<int>, decoded binary")
