@@ -8,6 +8,7 @@ import zipfile
 from collections.abc import Callable
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,3 +94,19 @@ def map_texts(docs: DataFrame, rows: Callable[[pa.RecordBatch], dict], schema: s
             yield pa.RecordBatch.from_pydict(rows(batch), schema=arrow_schema)
 
     return docs.mapInArrow(batches, schema)
+
+
+def keep_rows(docs: DataFrame, keep: Callable[[pa.RecordBatch], list[bool]], text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` for which ``keep`` says so, judged one by one and never moved.
+
+    ``keep`` takes a record batch with the column ``text``, where a null text is empty.
+    """
+    ship_package(docs.sparkSession.sparkContext)
+    at = docs.columns.index(text_col)
+
+    def batches(parts):
+        for batch in parts:
+            texts = pc.fill_null(batch.column(at), "")
+            yield batch.filter(pa.array(keep(pa.RecordBatch.from_arrays([texts], ["text"])), pa.bool_()))
+
+    return docs.mapInArrow(batches, docs.schema)

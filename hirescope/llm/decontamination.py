@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirescope.llm.columns import id_and_text, lower_ascii
+from hirescope.llm.columns import id_and_text, lower_ascii, raw_sha256
 from hirescope.session import MAX_DRIVER_ROWS, bounded_broadcast, ensure_checkpoint_dir
 
 # Runs of digits, letters and everything beyond ASCII.
@@ -73,6 +73,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> Da
     the text), ``items_sha256`` (their ids, sorted as strings, joined by commas),
     ``contaminated`` and ``spans`` (maximal hit runs as word positions, end exclusive).
     """
+    return _contamination(id_and_text(docs), benchmark, n)
+
+
+def _contamination(docs: DataFrame, benchmark: DataFrame, n: int) -> DataFrame:
+    """``find_contamination`` for rows whose ``doc_id`` may be of any type."""
     ensure_checkpoint_dir(docs.sparkSession)
     grams = benchmark_grams(benchmark, n).checkpoint()
     lengths = sorted(r.length for r in grams.select("length").distinct().collect())
@@ -83,7 +88,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> Da
         first = F.lit(True) if firsts is None else F.lower(word).isin(firsts)
         return first if seconds is None else first & F.lower(F.get("words", at + 1)).isin(seconds)
 
-    texts = id_and_text(docs).select(
+    texts = docs.select(
         "doc_id", F.monotonically_increasing_id().alias("row"), words_of(F.col("text")).alias("words")
     )
     places = F.filter(
@@ -143,6 +148,12 @@ def _summary(found: DataFrame, grams: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFrame:
-    """``docs`` without those that hold an n-gram of the benchmark; rows without an id stay."""
-    hit = find_contamination(docs, benchmark, n).filter("contaminated and doc_id is not null").select("doc_id")
-    return docs.join(hit.distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows that hold an n-gram of the benchmark, whatever their ids.
+
+    Contaminated texts are told by their SHA-256. Only when they are many do the documents
+    themselves move in a shuffle.
+    """
+    text = F.coalesce(docs["text"], F.lit(""))
+    found = _contamination(docs.select(raw_sha256(text).alias("doc_id"), text.alias("text")), benchmark, n)
+    hit = found.filter("contaminated").select(F.col("doc_id").alias("hit_sha256")).distinct().checkpoint()
+    return docs.join(bounded_broadcast(hit, 10 * MAX_DRIVER_ROWS), raw_sha256(text) == hit["hit_sha256"], "left_anti")

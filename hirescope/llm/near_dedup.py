@@ -22,7 +22,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.llm.columns import checkpointed, id_and_text, map_texts, raw_sha256, without_rows
@@ -200,10 +200,10 @@ def _placed(docs: DataFrame, words: int, percent: int) -> DataFrame:
     heads = heads.filter("doc_id is not null").orderBy("doc_id", "set_key")
     heads = checkpointed(heads.withColumn("node", F.monotonically_increasing_id()))
     rows = checkpointed(heads.join(sketches, ["set_key", "doc_id"]).drop("set_key").dropDuplicates(["node"]))
-    members = rows.select("node", F.explode("bands").alias("band"))
+    members = rows.select("node", F.posexplode("bands").alias("place", "band"))
     sizes = members.groupBy("band").count().filter("count > 1")
     shared = sizes.select("band", F.ceil(F.col("count") / PART_TEXTS).alias("parts"))
-    members = checkpointed(members.join(shared, "band").join(rows.select("node", "n_shingles", "parity"), "node"))
+    members = checkpointed(members.join(shared, "band").join(rows.select("node", "n_shingles", "parity", "bands"), "node"))
     involved = rows.join(members.select("node").distinct(), "node").select("node", "doc_id", "raw_sha256")
     involved = texts.withColumn("raw_sha256", raw_sha256(F.col("text"))).join(involved, ["doc_id", "raw_sha256"])
     sets = checkpointed(_full_sets(involved.select("node", "text"), words).dropDuplicates(["node"]))
@@ -224,17 +224,18 @@ def _placed(docs: DataFrame, words: int, percent: int) -> DataFrame:
     )
 
 
-def _candidates(first: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+def _candidates(first: DataFrame, members: DataFrame, percent: int, also: Column | None = None) -> DataFrame:
     """Pairs of a text in ``first`` and one of another group in the same bucket.
 
     Leaves out pairs whose sizes or parities show that they are less than ``percent``
-    % similar. Each part of a large bucket meets a copy of the bucket's ``first`` rows.
+    % similar, and those that don't meet ``also``. Each part of a large bucket meets a
+    copy of the bucket's ``first`` rows.
     """
     first = first.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     other = members.select(
         "band",
         F.pmod(F.xxhash64("node"), "parts").alias("part"),
-        *(F.col(c).alias(f"{c}_b") for c in ("node", "group", "n_shingles", "parity")),
+        *(F.col(c).alias(f"{c}_b") for c in ("node", "group", "n_shingles", "parity", "bands")),
     )
     turned = [F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(PARITY_BITS // 64)]
     return (
@@ -242,6 +243,7 @@ def _candidates(first: DataFrame, members: DataFrame, percent: int) -> DataFrame
         .filter("group <> group_b")
         .filter(f"100 * least(n_shingles, n_shingles_b) >= {percent} * greatest(n_shingles, n_shingles_b)")
         .filter((100 + percent) * sum(turned) <= (100 - percent) * (F.col("n_shingles") + F.col("n_shingles_b")))
+        .filter(F.lit(True) if also is None else also)
         .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
         .distinct()
     )
@@ -260,7 +262,9 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     groups = placed.groupBy("band", "group").count().groupBy("band")
     largest = groups.agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("groups"))
     placed = checkpointed(placed.join(largest.filter("groups > 1").drop("groups"), "band"))
-    apart = _candidates(placed.filter("group <> largest"), placed, percent)
+    # Near copies share many buckets: each pair is made in the first of them only.
+    shared = F.array_position(F.zip_with("bands", "bands_b", lambda x, y: x == y), True)
+    apart = _candidates(placed.filter("group <> largest"), placed, percent, shared == F.col("place") + 1)
     return links.union(checkpointed(_confirmed(apart, sets, percent)))
 
 

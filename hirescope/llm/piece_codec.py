@@ -284,7 +284,7 @@ def _codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
-def piece_digests(docs: DataFrame, model: bytes) -> DataFrame:
+def piece_digests(docs: DataFrame, model: bytes, with_ids: bool = False) -> DataFrame:
     """One row per document with its encoding and what that decodes to.
 
     ``model`` holds the bytes of a SentencePiece BPE model file. Whole texts are
@@ -292,15 +292,22 @@ def piece_digests(docs: DataFrame, model: bytes) -> DataFrame:
     and has no ids; repeated rows are encoded one by one.
 
     Columns: ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by
-    commas) and ``decoded_sha256`` (of the decoded text in UTF-8).
+    commas) and ``decoded_sha256`` (of the decoded text in UTF-8). ``with_ids`` adds
+    ``ids``, the ids themselves.
     """
 
     def digest(batch: pa.RecordBatch) -> dict:
         found = [
-            (n, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
+            (
+                n,
+                hashlib.sha256(ids.encode()).hexdigest(),
+                hashlib.sha256(text.encode()).hexdigest(),
+                np.array(ids.split(",") if n and with_ids else [], np.int32),
+            )
             for n, ids, text in _codec(model).digests(batch.column("text").to_pylist())
         ]
-        counts, ids, texts = zip(*found) if found else ((), (), ())
-        return {"doc_id": batch.column("doc_id"), "n_tokens": counts, "ids_sha256": ids, "decoded_sha256": texts}
+        columns = dict(zip(("n_tokens", "ids_sha256", "decoded_sha256", "ids"), zip(*found) if found else [()] * 4))
+        return {"doc_id": batch.column("doc_id")} | {c: columns[c] for c in columns if with_ids or c != "ids"}
 
-    return map_texts(id_and_text(docs), digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return map_texts(id_and_text(docs), digest, schema + ", ids array<int>" * with_ids)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.llm.columns import id_and_text, map_texts
+from hirescope.llm.columns import id_and_text, keep_rows, map_texts
 from hirescope.session import ensure_checkpoint_dir
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -155,6 +155,5 @@ def grade_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """``docs`` without those graded toxic; rows without an id stay."""
-    toxic = grade_toxicity(docs, model).filter("toxic and doc_id is not null").select("doc_id")
-    return docs.join(toxic.distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows graded toxic. Each row is judged by its own text, whatever its id."""
+    return keep_rows(docs, lambda batch: [model.severity(w)[1] == 0 for w in _words(batch)])

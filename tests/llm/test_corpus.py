@@ -333,10 +333,52 @@ def test_page_language_weighs_all_evidence(spark):
     assert found[1000] == "de" and len(found) == len(pages)
 
 
+def test_filters_judge_each_row_by_its_own_text(spark, empty):
+    """Ids repeat and are null; bad texts go and clean ones stay all the same."""
+    leak = invented(7, 30)
+    rows = [(5, "vile vile"), (5, "a clean text"), (None, "vile words"), (None, "clean"), (6, None), (5, leak), (None, leak)]
+    docs = spark.createDataFrame([(t, k, 1) for k, t in rows], "text string, doc_id long, toxic int")
+    model = toxicity.SeverityModel({"vile": 9.0}, [1.0, 20.0, 30.0])
+    found = toxicity.drop_toxic(docs, model)
+    assert found.columns == docs.columns
+    assert sorted(found.collect(), key=repr) == sorted([r for r in docs.collect() if "vile" not in (r.text or "")], key=repr)
+    benchmark = spark.createDataFrame([("i", leak)], "item_id string, text string")
+    found = decontamination.drop_contaminated(docs, benchmark)
+    assert sorted(found.collect(), key=repr) == sorted([r for r in docs.collect() if r.text != leak], key=repr)
+    assert toxicity.drop_toxic(empty, model).count() == decontamination.drop_contaminated(empty, benchmark).count() == 0
+
+
+def test_near_copies_below_the_limit_make_each_pair_once(spark, monkeypatch):
+    """A large group of texts that are a little less than 80 % alike, and the joined rows they cause."""
+    base = invented(11, 150).split()
+    texts = []
+    for k in range(60):
+        words = list(base)
+        for place in random.Random(k).sample(range(150), 3):
+            words[place] = f"x{k}y{place}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(146)} for t in texts]
+    component = list(range(60))
+    for b in range(60):
+        for a in range(b):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                old, new = max(component[a], component[b]), min(component[a], component[b])
+                component = [new if c == old else c for c in component]
+    seen = []
+    confirmed = near_dedup._confirmed
+    monkeypatch.setattr(near_dedup, "_confirmed", lambda pairs, *a: seen.append(pairs.count()) or confirmed(pairs, *a))
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert found == dict(enumerate(component)) and len(set(component)) > 1
+    assert sum(seen) < 60 * 59 / 2
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, folder)
         assert kept.columns == docs.columns
-    assert corpus_pipeline.run(spark, folder).count() > 0.6 * docs.count()
+    encoded = corpus_pipeline.run(spark, folder)
+    assert encoded.count() > 0.6 * docs.count()
+    assert encoded.filter("size(ids) <> n_tokens or sha2(array_join(cast(ids as array<string>), ','), 256) <> ids_sha256").count() == 0
