@@ -35,8 +35,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text into pieces and decode it again, as digests."""
-    return piece_codec.piece_digests(docs, catalog.tokenizer_file("piece_bpe_32k.model"))
+    """Encode each text into piece ids to train on, with digests of the ids and of what they decode to."""
+    return piece_codec.piece_digests(docs, catalog.tokenizer_file("piece_bpe_32k.model"), with_ids=True)
 
 
 STAGES = [
