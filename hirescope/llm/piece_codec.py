@@ -125,7 +125,9 @@ class PieceCodec:
         )
         self.length = np.array([len(p) for p in self.pieces])
         self.id_text = [f",{i}" for i in range(size)]
+        # Words in use, and those that were in use before the last change of the guard.
         self.words: dict[str, tuple[str, int, str]] = {}
+        self.older: dict[str, tuple[str, int, str]] = {}
         self.neighbours: dict[int, bool] = {}
         self.pair_key = np.full(NEIGHBOUR_SLOTS, -1, np.int64)
         self.pair_fits = np.zeros(NEIGHBOUR_SLOTS, bool)
@@ -164,6 +166,8 @@ class PieceCodec:
         fits = self.neighbours.get(key)
         if fits is None:
             a, b = (self.pieces[i] for i in divmod(key, len(self.pieces)))
+            if len(self.neighbours) >= MAX_REMEMBERED:
+                self.neighbours.clear()
             fits = self.neighbours[key] = self._merge(a + b) == [a, b]
         return fits
 
@@ -227,8 +231,6 @@ class PieceCodec:
             yield ids
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.words) + len(words) > MAX_REMEMBERED:
-            self.words.clear()
         for word, ids in zip(words, self._encode_words(words)):
             self.words[word] = "".join([self.id_text[i] for i in ids]), len(ids), self._join(ids)
 
@@ -262,8 +264,11 @@ class PieceCodec:
             held.append(words)
             for word in words:
                 if word not in self.words and word not in new:
-                    new[word] = None
-                    size += len(word)
+                    if word in self.older:
+                        self.words[word] = self.older[word]
+                    else:
+                        new[word] = None
+                        size += len(word)
             if size > BLOCK_CHARS:
                 yield from self._digest_words(held, list(new))
                 held, new, size = [], {}, 0
@@ -271,7 +276,8 @@ class PieceCodec:
 
     def _digest_words(self, texts: list[list[str]], new: list[str]) -> Iterable[tuple[int, str, str]]:
         if len(self.words) + len(new) > MAX_REMEMBERED:
-            new = list(dict.fromkeys(w for words in texts for w in words))
+            self.older, self.words = self.words, {}
+            self.words = {w: self.older[w] for words in texts for w in words if w in self.older}
         self._learn(new)
         for words in texts:
             entries = [self.words[w] for w in words]
@@ -302,9 +308,9 @@ def piece_digests(docs: DataFrame, model: bytes, with_ids: bool = False) -> Data
                 n,
                 hashlib.sha256(ids.encode()).hexdigest(),
                 hashlib.sha256(text.encode()).hexdigest(),
-                np.array(ids.split(",") if n and with_ids else [], np.int32),
+                np.fromstring(ids if with_ids else "", np.int32, sep=","),
             )
-            for n, ids, text in _codec(model).digests(batch.column("text").to_pylist())
+            for n, ids, text in _codec(model).digests(t.as_py() for t in batch.column("text"))
         ]
         columns = dict(zip(("n_tokens", "ids_sha256", "decoded_sha256", "ids"), zip(*found) if found else [()] * 4))
         return {"doc_id": batch.column("doc_id")} | {c: columns[c] for c in columns if with_ids or c != "ids"}

@@ -11,6 +11,7 @@ different words that mark toxic texts they hold, in thirds.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,8 +41,9 @@ class SeverityModel:
         return float(sum(reached)), sum(p > 0.5 for p in reached)
 
 
-def _words(batch: pa.RecordBatch) -> list[set[str]]:
-    return [set(WORD.findall(t.lower())) for t in batch.column("text").to_pylist()]
+def _words(batch: pa.RecordBatch) -> Iterator[set[str]]:
+    """The words of one text after the other, as those of a whole batch take much memory."""
+    return (set(WORD.findall(t.as_py().lower())) for t in batch.column("text"))
 
 
 def fit_severity(
