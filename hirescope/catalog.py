@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from hirescope import schema
 from hirescope.functions import feature_label, tag_skills
-from hirescope.operators import cleaning, fields, salary_stats, skills, summaries
+from hirescope.operators import cleaning, fields, salary_stats, skills, summaries, trends
 from hirescope.plans import ingest as ingest_plan
+from hirescope.plans.collect_and_clean import collect_and_clean as whole_job
+from hirescope.plans.history import merge_history
 from hirescope.plans.preprocess import preprocess_postings as preprocess
 from hirescope.session import load_table, new_work_dir
 from hirescope.sources import postings_io
@@ -432,6 +434,40 @@ def upsert_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_plan.upsert_run(spark, new_work_dir(spark, "upsert"), fetched)
 
 
+def _fetched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collected postings with the fetch time of their page or response."""
+    pages, responses = _pages(spark, data_dir), _responses(spark, data_dir)
+    terms = dictionary_terms(spark, data_dir)
+    postings = ingest_plan.union_sources(board_cards(pages, terms), flatten_api(responses, terms))
+    return ingest_plan.with_fetch_time(postings, pages, responses)
+
+
+def posting_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each collected posting with its period of validity."""
+    return merge_history(spark, new_work_dir(spark, "history"), _fetched(spark, data_dir))
+
+
+def posting_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar date that each collected posting's date text stands for."""
+    dated = trends.posting_dates(_fetched(spark, data_dir))
+    return dated.select("source", "page_id", "position", "posted_date", "posted_on", "or_earlier")
+
+
+def collect_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored pages and responses to processed postings, in one job."""
+    pages, responses = _pages(spark, data_dir), _responses(spark, data_dir)
+    folder = new_work_dir(spark, "collect-and-clean")
+    out = whole_job(spark, pages, responses, dictionary_terms(spark, data_dir), folder)
+    return spark.read.parquet(out.processed)
+
+
+def skill_demand_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of newly collected postings that list each skill, month by month."""
+    postings = collect_and_clean(spark, data_dir)
+    fetched = ingest_plan.with_fetch_time(postings, _pages(spark, data_dir), _responses(spark, data_dir))
+    return trends.skill_demand_by_month(fetched)
+
+
 # ---------------------------------------------------------------- model job
 
 _FITTED: dict[tuple[str, str], object] = {}

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope import rules
+from hirescope.functions.phrase_index import indexed_terms, text_key
 from hirescope.functions.text import UNICODE, strip_space
+from hirescope.session import bounded_rows
 
 # One quoted element of a stored list literal.
 _QUOTED = r"""'[^']*'|"[^"]*\""""
@@ -125,7 +127,7 @@ TAG_KINDS = ("dictionary", "context")
 def tag_skills(
     df: DataFrame,
     parts: Sequence[Column],
-    terms: Sequence[str],
+    terms: Sequence[str] | DataFrame,
     out: str = "skills",
     kinds: Sequence[str] = TAG_KINDS,
     cues: Sequence[str] = rules.CONTEXT_CUES,
@@ -133,18 +135,31 @@ def tag_skills(
     """Add ``out``: dictionary skills and/or cue-following terms of the joined ``parts``.
 
     The lower-cased text and its token arrays are projected first, so every rule
-    reads them as plain columns and the regexes run once per row.
+    reads them as plain columns and the regexes run once per row. ``terms`` is a list
+    that becomes part of the expression, or a table with the column ``term`` of any
+    size, which is joined to the words of the texts. Both give the same skills.
     """
     staged = df.withColumn("_tag_text", tagging_text(*parts))
     text = F.col("_tag_text")
+    indexed = None
+    if "dictionary" in kinds and isinstance(terms, DataFrame):
+        indexed = indexed_terms(staged.select(text.alias("text")).dropna(), terms)
+        # Few terms hold no word character at all; they can't be filed under a word.
+        wordless = terms.select("term").filter(~F.col("term").rlike(UNICODE + r"\w")).distinct()
+        terms = [r.term for r in bounded_rows(wordless, what="list of terms without a word")]
+        staged = staged.join(indexed, text_key(text) == indexed["key"], "left")
     if "dictionary" in kinds:
         staged = staged.withColumn("_tag_words", word_tokens(text))
     if "context" in kinds:
         staged = staged.withColumn("_tag_tokens", context_tokens(text))
     found = []
     if "dictionary" in kinds:
-        found.append(dictionary_skills(text, terms, F.col("_tag_words")))
+        tagged = dictionary_skills(text, terms, F.col("_tag_words"))
+        if indexed is not None:
+            tagged = F.array_sort(F.array_union(tagged, F.coalesce(indexed["found"], F.array().cast("array<string>"))))
+        found.append(tagged)
     if "context" in kinds:
         found.append(context_terms(F.col("_tag_tokens"), cues))
     result = found[0] if len(found) == 1 else F.array_sort(F.array_union(found[0], found[1]))
-    return staged.withColumn(out, result).drop("_tag_text", "_tag_words", "_tag_tokens")
+    tagged = staged.withColumn(out, result).drop("_tag_text", "_tag_words", "_tag_tokens")
+    return tagged if indexed is None else tagged.drop(indexed["key"], indexed["found"])

@@ -104,7 +104,9 @@ def standardize_locations(
 
 
 def decode_skills(df: DataFrame, skills_col: str = "skills") -> DataFrame:
-    """Replace stored skill text by a lower-cased skill array."""
+    """Replace stored skill text by a lower-cased skill array; an array stays as it is."""
+    if df.schema[skills_col].dataType.typeName() == "array":
+        return df
     return df.withColumn(skills_col, decode_skills_expr(F.col(skills_col)))
 
 

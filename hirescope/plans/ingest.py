@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from hirescope import schema
 from hirescope.plans.store import VersionedStore
-from hirescope.session import bounded_rows
 from hirescope.sources.api import flatten_api_postings
 from hirescope.sources.board import extract_board_cards
 from hirescope.sources.postings_io import write_postings_csv, write_postings_json
 
 BOARD, API = "board", "api"
+# Larger dictionaries are joined to the texts instead of compiled into an expression.
+MAX_EXPRESSION_TERMS = 2000
 # Bits of the posting number: source rank, then page id, then card position.
 POSITION_BITS = 16
 PAGE_BITS = 46
@@ -29,9 +30,11 @@ PAGE_BITS = 46
 UNION_COLUMNS = ["source", "page_id", "position"] + schema.EXTRACTED_FIELDS
 
 
-def skill_terms(terms_table: DataFrame) -> list[str]:
-    """The dictionary terms, read onto the driver with a size check."""
-    return sorted(r.term for r in bounded_rows(terms_table.select("term"), what="skill dictionary"))
+def skill_terms(terms_table: DataFrame, limit: int = MAX_EXPRESSION_TERMS) -> list[str] | DataFrame:
+    """The dictionary for ``tag_skills``: a list of up to ``limit`` terms, or the table itself."""
+    terms = terms_table.select("term").dropna()
+    rows = terms.limit(limit + 1).collect()
+    return terms if len(rows) > limit else sorted(r.term for r in rows)
 
 
 def union_sources(board: DataFrame, api: DataFrame) -> DataFrame:
@@ -78,6 +81,7 @@ def with_fetch_time(postings: DataFrame, pages: DataFrame, responses: DataFrame)
     return postings.join(times, ["source", "page_id"], "left")
 
 
+UPSERT_BUCKETS = 64
 # Columns of the merged posting table besides its key and fetch statistics.
 UPSERT_VALUES = ["job_title", "company", "location", "salary", "description", "skills", "posted_date", "url"]
 
@@ -122,8 +126,9 @@ def upsert_run(spark: SparkSession, store: str, fetched: DataFrame) -> DataFrame
 
     The store keeps the merged state and the (source, page_id) pairs already
     merged. Rows of pages merged before are skipped, so rerunning a run changes
-    nothing; new pages are folded in. Each run writes a new version and then a
-    pointer to it, so a stopped run leaves the previous version in force.
+    nothing; new pages are folded in. Postings are spread over hash buckets, and only
+    the buckets that the run touches are written. Each run writes a new version and then
+    a pointer to it, so a stopped run leaves the previous version in force.
     """
     versions = VersionedStore(spark, store)
     # The run is staged once, so extraction is not repeated for the state and
@@ -131,19 +136,22 @@ def upsert_run(spark: SparkSession, store: str, fetched: DataFrame) -> DataFrame
     staging = versions.staging_path()
     fetched.write.parquet(staging)
     fetched = spark.read.parquet(staging)
-    current = versions.read("state")
     seen = versions.read("pages")
     run_pages = fetched.select("source", "page_id").distinct()
     if seen is not None:
         fresh_pages = run_pages.join(seen, ["source", "page_id"], "left_anti")
         fetched = fetched.join(fresh_pages, ["source", "page_id"], "left_semi")
         run_pages = fresh_pages
+    bucket = F.pmod(F.xxhash64("source", "job_id"), F.lit(UPSERT_BUCKETS)).cast("int")
+    touched = [r.bucket for r in fetched.dropna(subset=["job_id"]).select(bucket.alias("bucket")).distinct().collect()]
+    current = versions.read_buckets("state", touched)
     incoming = upsert_state(fetched)
     state = incoming if current is None else merge_upsert_states(current, incoming)
     pages_seen = run_pages if seen is None else seen.unionByName(run_pages)
-    versions.commit({"state": state, "pages": pages_seen})
+    versions.commit_buckets({"state": state.withColumn("bucket", bucket)}, touched, {"pages": pages_seen})
     versions.remove_staging(staging)
-    return upsert_view(versions.read("state"))
+    stored = versions.read_buckets("state")
+    return upsert_view(upsert_state(fetched.limit(0)) if stored is None else stored)
 
 
 @dataclass

@@ -12,6 +12,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v-(\d{6})$")
 MARKER = "_committed"
@@ -51,15 +52,14 @@ class VersionedStore:
             return None
         return self.spark.read.parquet(f"{self.root}/v-{version:06d}/{name}")
 
-    def commit(self, tables: dict) -> int:
-        """Write ``tables`` as the next version and mark it committed.
+    def commit(self, tables: dict, version: int | None = None) -> int:
+        """Write ``tables`` as the next version, or as ``version``, and mark it committed.
 
         A value may also be a function of the paths written so far, returning
         the frame to write; later tables can so be derived from earlier ones
         after they are stored, instead of recomputing their plans.
         """
-        existing = self._versions()
-        version = (existing[-1][0] + 1) if existing else 1
+        version = version or max([v for v, _ in self._versions()], default=0) + 1
         folder = f"{self.root}/v-{version:06d}"
         written: dict[str, str] = {}
         for name, df in tables.items():
@@ -70,6 +70,34 @@ class VersionedStore:
         self.spark.createDataFrame([(version,)], "version int").coalesce(1).write.parquet(f"{folder}/{MARKER}")
         return version
 
+    def commit_buckets(self, tables: dict, touched: list[int], whole: dict | None = None) -> int:
+        """Write the rows of the ``touched`` buckets as the next version; others stay as they are.
+
+        Each of ``tables`` has a column ``bucket`` and holds all rows of each touched bucket. The
+        version also notes which version each bucket was last written in. ``whole`` has small
+        tables that are written as they are.
+        """
+        current = self.read("buckets")
+        known = {} if current is None else {r.bucket: r.version for r in current.collect()}
+        version = max([v for v, _ in self._versions()], default=0) + 1
+        rows = sorted((known | dict.fromkeys(touched, version)).items())
+        written: dict[str, str] = {}
+        for name, df in tables.items():
+            df = df(written) if callable(df) else df
+            written[name] = f"{self.root}/v-{version:06d}/{name}"
+            df.hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(written[name])
+        buckets = self.spark.createDataFrame(rows, "bucket int, version int")
+        return self.commit({"buckets": buckets} | (whole or {}), version)
+
+    def read_buckets(self, name: str, only: list[int] | None = None) -> DataFrame | None:
+        """The table ``name`` over all buckets, or ``only`` some; None when none of them is stored."""
+        current = self.read("buckets")
+        rows = [] if current is None else current.collect()
+        folders = [
+            f"{self.root}/v-{r.version:06d}/{name}/bucket={r.bucket}" for r in rows if only is None or r.bucket in only
+        ]
+        return self.spark.read.parquet(*folders) if folders else None
+
     def staging_path(self) -> str:
         """A new folder for input staged by one run; not a version."""
         return f"{self.root}/staging-{uuid.uuid4().hex[:12]}"

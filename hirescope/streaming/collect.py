@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 
 from hirescope import schema
 from hirescope.plans.ingest import API, BOARD, UNION_COLUMNS
+from hirescope.session import bounded_rows
 from hirescope.sources.api import flatten_api_postings
 from hirescope.sources.board import extract_board_cards
 
@@ -44,13 +45,16 @@ def api_postings_stream(spark: SparkSession, folder: str, terms: Sequence[str],
 
 
 def run_collect_stream(
-    spark: SparkSession, paths: CollectStreamPaths, terms: Sequence[str], available_now: bool = True
+    spark: SparkSession, paths: CollectStreamPaths, terms: Sequence[str] | DataFrame, available_now: bool = True
 ):
     """Start (or resume) both streams; with ``available_now`` process what has landed and stop.
 
     Returns the started queries. Board and API rows go to ``table/board`` and
-    ``table/api``, each with its own checkpoint.
+    ``table/api``, each with its own checkpoint. A stream takes its terms as a list, so a
+    dictionary table must be small enough for one.
     """
+    if isinstance(terms, DataFrame):
+        terms = [r.term for r in bounded_rows(terms, what="skill dictionary of a stream")]
     queries = []
     for name, stream in (
         (BOARD, board_postings_stream(spark, paths.pages, terms)),
