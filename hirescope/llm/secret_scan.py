@@ -92,9 +92,15 @@ def is_der_key(data: bytes) -> bool:
 
 
 def is_ssh_key(data: bytes) -> bool:
-    """Whether ``data`` is a binary SSH key: a known name, then length-prefixed fields."""
+    """Whether ``data`` is a binary SSH key: a known name, then length-prefixed fields.
+
+    A private key has three fields that say how it is locked, the number of its keys, each
+    public key, and the private part; they fill it exactly.
+    """
     if data.startswith(SSH_PRIVATE):
-        return True
+        at = _after_fields(data, len(SSH_PRIVATE), 3)
+        keys = int.from_bytes(data[at : at + 4], "big")
+        return 0 < keys <= len(data) // 4 and _after_fields(data, at + 4, keys + 1) == len(data)
     at, fields = 0, []
     while at + 4 <= len(data):
         size = int.from_bytes(data[at : at + 4], "big")

@@ -213,6 +213,17 @@ def test_contamination(spark, docs, texts, empty):
     assert not decontamination.find_contamination(docs, benchmark.limit(0)).filter("contaminated").count()
 
 
+def test_ssh_private_keys_are_read_to_their_end():
+    """The key is made up; only its lengths matter."""
+    field = lambda data: len(data).to_bytes(4, "big") + data
+    public = field(field(b"ssh-ed25519") + field(b"k" * 32))
+    head = secret_scan.SSH_PRIVATE + field(b"none") + field(b"none") + field(b"") + (1).to_bytes(4, "big")
+    key = head + public + field(b"p" * 100)
+    assert secret_scan.is_ssh_key(key)
+    bad = [key[:-1], key + b"x", head, secret_scan.SSH_PRIVATE + b"\xff" * 60, secret_scan.SSH_PRIVATE]
+    assert not any(map(secret_scan.is_ssh_key, bad))
+
+
 def test_repeated_lines(docs, texts, empty):
     found = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs).collect()}
     at = texts.index("x\nfirst line\n\nsecond line\ny")
