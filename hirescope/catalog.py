@@ -422,16 +422,12 @@ def ingest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings found per stored page and response."""
     pages, responses = _pages(spark, data_dir), _responses(spark, data_dir)
-    postings = ingest_plan.ingest_postings(pages, responses, dictionary_terms(spark, data_dir))
-    return ingest_plan.page_yield(pages, responses, postings)
+    return ingest_plan.page_yield(pages, responses, union_sources(spark, data_dir))
 
 
 def upsert_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collected postings merged by (source, job_id), latest fetch winning."""
-    pages, responses = _pages(spark, data_dir), _responses(spark, data_dir)
-    postings = ingest_plan.ingest_postings(pages, responses, dictionary_terms(spark, data_dir))
-    fetched = ingest_plan.with_fetch_time(postings, pages, responses)
-    return ingest_plan.upsert_run(spark, new_work_dir(spark, "upsert"), fetched)
+    return ingest_plan.upsert_run(spark, new_work_dir(spark, "upsert"), _fetched(spark, data_dir))
 
 
 def _fetched(spark: SparkSession, data_dir: str) -> DataFrame:

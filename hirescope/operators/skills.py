@@ -149,20 +149,23 @@ def skill_salary_premium(postings: DataFrame, vocabulary: DataFrame | None = Non
     """
     if vocabulary is None:
         vocabulary = skill_vocabulary(postings, skills_col)
-    exact = F.col("salary_avg").cast("decimal(38,6)").alias("salary_avg")
-    salaried = postings.filter(F.col("salary_avg").isNotNull()).select(skills_col, exact)
-    totals = scalar(salaried.select(F.struct(F.count(F.lit(1)).alias("n"), F.sum("salary_avg").alias("s"))))
-    with_skill = (
-        salaried.select(F.explode(F.array_distinct(skills_col)).alias("skill"), "salary_avg")
-        .groupBy("skill")
-        .agg(F.count(F.lit(1)).alias("n_with"), F.sum("salary_avg").alias("_sum_with"))
-    )
+    # Decimals hold no salaries of this size; they are summed apart, and counted, since doubles can't be subtracted exactly.
+    huge = F.col("salary_avg") >= 1e20
+    sums = [
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.when(~huge, F.col("salary_avg").cast("decimal(38,6)"))), F.lit(0)).alias("exact"),
+        F.count_if(huge).alias("n_huge"),
+        F.coalesce(F.sum(F.when(huge, F.col("salary_avg"))), F.lit(0.0)).alias("huge"),
+    ]
+    salaried = postings.filter(F.col("salary_avg").isNotNull()).select(skills_col, "salary_avg")
+    total = scalar(salaried.agg(*sums).select(F.struct("*")))
+    with_skill = salaried.select(F.explode(F.array_distinct(skills_col)).alias("skill"), "salary_avg").groupBy("skill").agg(*sums)
     joined = vocabulary.join(with_skill, "skill", "left")
-    n_with = F.coalesce(F.col("n_with"), F.lit(0)).cast("long")
-    sum_with = F.coalesce(F.col("_sum_with"), F.lit(0).cast("decimal(38,6)"))
-    n_without = (totals.getField("n") - n_with).cast("long")
-    mean_with = F.when(n_with > 0, sum_with.cast("double") / n_with)
-    mean_without = F.when(n_without > 0, (totals.getField("s") - sum_with).cast("double") / n_without)
+    n, exact, n_huge, large = (F.coalesce(c, F.lit(0)) for c in ("n", "exact", "n_huge", "huge"))
+    n_with, n_without = n.cast("long"), (total.n - n).cast("long")
+    mean_with = F.when(n_with > 0, (exact.cast("double") + large) / n_with)
+    large_without = F.when(total.n_huge > n_huge, total.huge - large).otherwise(0.0)
+    mean_without = F.when(n_without > 0, ((total.exact - exact).cast("double") + large_without) / n_without)
     out = joined.select(
         "skill",
         n_with.alias("n_with"),

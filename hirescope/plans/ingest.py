@@ -2,8 +2,8 @@
 
 Pages and responses are read with declared schemas, turned into postings with
 tagged skills (``sources.board``, ``sources.api``), unioned with board rows
-first, numbered and written as CSV and JSON Lines for the clean job. Nothing is
-shuffled: extraction, numbering and writing are all per-partition work.
+first, numbered and written as CSV and JSON Lines for the clean job. Only numbering
+moves rows: a sort of the stored postings, which are much smaller than their pages.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope import schema
@@ -23,10 +23,6 @@ from hirescope.sources.postings_io import write_postings_csv, write_postings_jso
 BOARD, API = "board", "api"
 # Larger dictionaries are joined to the texts instead of compiled into an expression.
 MAX_EXPRESSION_TERMS = 2000
-# Bits of the posting number: source rank, then page id, then card position.
-POSITION_BITS = 16
-PAGE_BITS = 46
-
 UNION_COLUMNS = ["source", "page_id", "position"] + schema.EXTRACTED_FIELDS
 
 
@@ -44,23 +40,19 @@ def union_sources(board: DataFrame, api: DataFrame) -> DataFrame:
     return b.unionByName(a)
 
 
-def posting_number(source: Column, page_id: Column, position: Column) -> Column:
-    """A unique long ordering board before API rows, then by page and position.
+def number_postings(postings: DataFrame) -> DataFrame:
+    """Add ``seq``: unique, board before API rows, then by page and position, of any size.
 
-    Packed from the three parts without any shuffle; inputs outside the packed
-    ranges stop the job with an error rather than produce colliding numbers.
+    Numbers follow a global sort, for which Spark reads its input twice; give it stored rows.
     """
-    rank = F.when(source == BOARD, F.lit(0)).otherwise(F.lit(1)).cast("long")
-    packed = F.shiftleft(rank, PAGE_BITS + POSITION_BITS) + F.shiftleft(page_id, POSITION_BITS) + position.cast("long")
-    fits = (page_id >= 0) & (page_id < F.lit(1 << PAGE_BITS)) & (position >= 0) & (position < F.lit(1 << POSITION_BITS))
-    return F.when(fits, packed).otherwise(F.raise_error(F.lit("page id or card position out of the numbering range")))
+    order = [F.col("source") != BOARD, "page_id", "position"]
+    return postings.orderBy(*order).select(F.monotonically_increasing_id().alias("seq"), "*")
 
 
-def ingest_postings(pages: DataFrame, responses: DataFrame, terms: Sequence[str]) -> DataFrame:
+def ingest_postings(pages: DataFrame, responses: DataFrame, terms: Sequence[str] | DataFrame) -> DataFrame:
     """One posting per card and API item, numbered by ``seq``; missing values null."""
     unioned = union_sources(extract_board_cards(pages, terms), flatten_api_postings(responses, terms))
-    seq = posting_number(F.col("source"), F.col("page_id"), F.col("position"))
-    return unioned.withColumn("seq", seq).select(*schema.INGESTED_COLUMNS)
+    return number_postings(unioned).select(*schema.INGESTED_COLUMNS)
 
 
 def page_yield(pages: DataFrame, responses: DataFrame, postings: DataFrame) -> DataFrame:
@@ -160,11 +152,13 @@ class IngestOutputs:
     json: str
 
 
-def run_ingest(spark: SparkSession, pages: DataFrame, responses: DataFrame, terms: Sequence[str], output_dir: str) -> IngestOutputs:
+def run_ingest(spark: SparkSession, pages: DataFrame, responses: DataFrame, terms: Sequence[str] | DataFrame, output_dir: str) -> IngestOutputs:
     """Run the collect job and write the posting table as CSV and JSON Lines."""
     out = IngestOutputs(f"{output_dir}/postings_csv", f"{output_dir}/postings_json")
-    postings = ingest_postings(pages, responses, terms)
-    staged = f"{output_dir}/postings_parquet"
+    collected, staged = f"{output_dir}/collected", f"{output_dir}/postings_parquet"
+    unioned = union_sources(extract_board_cards(pages, terms), flatten_api_postings(responses, terms))
+    unioned.write.mode("errorifexists").parquet(collected)
+    postings = number_postings(spark.read.parquet(collected)).select(*schema.INGESTED_COLUMNS)
     postings.write.mode("errorifexists").parquet(staged)
     table = spark.read.parquet(staged)
     write_postings_csv(table, out.csv)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from hirescope import rules, schema
 from hirescope.functions import tag_skills
@@ -25,10 +25,11 @@ def _nonempty(c):
 
 def decoded_items(responses: DataFrame) -> DataFrame:
     """One row per listed item of every successful response: (page_id, position, d)."""
-    # Read as an array of one element, so text after the object makes the body invalid.
-    listed = F.concat(F.lit("["), F.col("body"), F.lit("]"))
-    bodies = F.from_json(listed, ArrayType(schema.API_BODY), {"mode": "PERMISSIVE"})
-    body = F.when(F.size(bodies) == 1, F.get(bodies, 0))
+    # Whatever follows the object in a body spoils the list, or the field behind the body.
+    wrapped = F.concat(F.lit('[{"body":'), F.col("body"), F.lit(',"end":1}]'))
+    fields = StructType([StructField("body", schema.API_BODY), StructField("end", IntegerType())])
+    parsed = F.from_json(wrapped, ArrayType(fields), {"mode": "PERMISSIVE"})
+    body = F.when((F.size(parsed) == 1) & (F.get(parsed, 0).end == 1), F.get(parsed, 0).body)
     ok = responses.filter((F.col("status") == OK_STATUS) & F.col("body").isNotNull()).select(
         "page_id", body.alias("_b")
     )
