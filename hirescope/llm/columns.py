@@ -5,7 +5,7 @@ from __future__ import annotations
 import pathlib
 import tempfile
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 PACKAGE = pathlib.Path(__file__).resolve().parents[1]
+SLICE_BYTES = 16_000_000
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -60,6 +61,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
         conf.set(name, before)
 
 
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of about ``SLICE_BYTES``: as Python objects they take several times that."""
+    for batch in batches:
+        step = max(1, batch.num_rows * SLICE_BYTES // max(1, batch.nbytes))
+        for at in range(0, batch.num_rows, step):
+            yield batch.slice(at, step)
+
+
 _shipped: set[str] = set()
 
 
@@ -83,14 +92,14 @@ def map_texts(docs: DataFrame, rows: Callable[[pa.RecordBatch], dict], schema: s
     """Apply ``rows`` to each Arrow batch of ``docs``.
 
     ``rows`` takes a record batch and returns a dict of column lists that fits
-    ``schema``. Batches are bounded by the session's Arrow settings, so a task
-    holds one batch of texts at a time.
+    ``schema``. It must not matter where a batch ends: a task holds one slice of rows at
+    a time.
     """
     ship_package(docs.sparkSession.sparkContext)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def batches(parts):
-        for batch in parts:
+        for batch in slices(parts):
             yield pa.RecordBatch.from_pydict(rows(batch), schema=arrow_schema)
 
     return docs.mapInArrow(batches, schema)
@@ -105,7 +114,7 @@ def keep_rows(docs: DataFrame, keep: Callable[[pa.RecordBatch], list[bool]], tex
     at = docs.columns.index(text_col)
 
     def batches(parts):
-        for batch in parts:
+        for batch in slices(parts):
             texts = pc.fill_null(batch.column(at), "")
             yield batch.filter(pa.array(keep(pa.RecordBatch.from_arrays([texts], ["text"])), pa.bool_()))
 
