@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from hirescope import schema
 from hirescope.functions import feature_label, tag_skills
-from hirescope.operators import cleaning, fields, salary_stats, skills, summaries, trends
+from hirescope.operators import cleaning, fields, reposts, salary_stats, skills, summaries, trends
 from hirescope.plans import ingest as ingest_plan
 from hirescope.plans.collect_and_clean import collect_and_clean as whole_job
 from hirescope.plans.history import merge_history
 from hirescope.plans.preprocess import preprocess_postings as preprocess
-from hirescope.session import load_table, new_work_dir
+from hirescope.session import load_table, new_work_dir, shared_dir
 from hirescope.sources import postings_io
 from hirescope.sources.api import flatten_api_postings as flatten_api
 from hirescope.sources.board import extract_board_cards as board_cards
@@ -98,6 +98,11 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_rows(spark, data_dir)
 
 
+def reworded_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean postings that repeat an earlier one of the same employer in slightly other words."""
+    return reposts.reworded_reposts(clean_rows(spark, data_dir))
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows after each cleaning step."""
     return summaries.cleaning_funnel(loaded_postings(spark, data_dir))
@@ -606,10 +611,14 @@ def persist_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def train_salary_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model job's held-out metrics; models and importances are saved too."""
+def _model_job_log(spark: SparkSession) -> str:
+    return f"{shared_dir(spark)}/hirescope/model-jobs"
+
+
+def _run_model_job(spark: SparkSession, data_dir: str) -> str:
+    """Fit, evaluate and save both models; return the folder of the results."""
     from hirescope.ml.models import feature_importances as importances
-    from hirescope.ml.models import persist_importances, save_models
+    from hirescope.ml.models import persist_importances, record_job, save_models
     from hirescope.plans.train import held_out_metrics
 
     fitted = fitted_salary_models(spark, data_dir)
@@ -617,18 +626,51 @@ def train_salary_models(spark: SparkSession, data_dir: str) -> DataFrame:
     save_models(fitted.models, f"{folder}/models")
     persist_importances(importances(spark, fitted.models, fitted.training.preparation), f"{folder}/importances")
     held_out_metrics(fitted).write.parquet(f"{folder}/metrics")
-    return spark.read.parquet(f"{folder}/metrics")
+    record_job(spark, _model_job_log(spark), data_dir, folder)
+    return folder
+
+
+def train_salary_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model job's held-out metrics; models and importances are saved too."""
+    return spark.read.parquet(f"{_run_model_job(spark, data_dir)}/metrics")
+
+
+def salary_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and strongest features of the last saved models; without any, the model job runs first."""
+    from hirescope.ml.models import last_job
+    from hirescope.plans.insights import run_model_report
+
+    model_dir = last_job(spark, _model_job_log(spark), data_dir) or _run_model_job(spark, data_dir)
+    title_field = load_table(spark, data_dir, "title_field")
+    return run_model_report(
+        spark, staged_postings(spark, data_dir), title_field, new_work_dir(spark, "model-report"), model_dir
+    )
+
+
+def estimate_missing_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest estimates for the postings without a readable salary, written as a table."""
+    from hirescope.ml.models import RANDOM_FOREST
+    from hirescope.ml.models import estimate_missing_salaries as estimate
+
+    fitted = fitted_salary_models(spark, data_dir)
+    folder = new_work_dir(spark, "estimates")
+    processed = processed_postings(spark, data_dir)
+    estimate(fitted.models[RANDOM_FOREST], processed, fitted.training.train).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def salary_insights(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The report job over the processed postings; lists the chart tables written.
 
-    ``model_dir`` is the folder of a finished model job; its models add two tables.
+    The models in ``model_dir``, by default those of the last finished model job on the
+    same tables, add two tables. Without any models the other eight are written.
     """
+    from hirescope.ml.models import last_job
     from hirescope.plans.insights import run_insights
 
     processed = staged_postings(spark, data_dir)
     title_field = load_table(spark, data_dir, "title_field")
+    model_dir = model_dir or last_job(spark, _model_job_log(spark), data_dir)
     return run_insights(spark, processed, title_field, new_work_dir(spark, "insights"), model_dir)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hirescope import schema
 from hirescope.ml.features import (
+    FEATURE_COLUMNS,
     TARGET,
     Preparation,
     fit_preparation,
@@ -199,6 +200,35 @@ def load_models(spark: SparkSession, folder: str, names=MODEL_NAMES) -> dict[str
     return out
 
 
+def record_job(spark: SparkSession, log_dir: str, source: str, folder: str) -> None:
+    """Note in ``log_dir`` that the model job on ``source`` has finished and left its results in ``folder``."""
+    row = spark.createDataFrame([(source, folder)], "source string, folder string")
+    row.withColumn("finished_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(log_dir)
+
+
+def last_job(spark: SparkSession, log_dir: str, source: str) -> str | None:
+    """The results folder of the last finished model job on ``source``, or None."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(log_dir)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return None
+    done = spark.read.schema("source string, folder string, finished_at timestamp").parquet(log_dir)
+    return done.filter(F.col("source") == source).agg(F.max_by("folder", "finished_at")).first()[0]
+
+
+def estimate_missing_salaries(model: PipelineModel, processed: DataFrame, train: DataFrame) -> DataFrame:
+    """Estimated salary of every processed posting that states no readable one.
+
+    ``train`` holds the rows that ``model`` has learned from; estimates stay within their
+    salaries, which the rounding of a mean could otherwise leave.
+
+    Columns: ``seq``, ``standardized_title``, ``standardized_location`` and ``estimated_salary``.
+    """
+    low, high = (train.select(f(TARGET)).scalar() for f in (F.min, F.max))
+    scored = model.transform(processed.filter(F.col(TARGET).isNull()).select(*FEATURE_COLUMNS))
+    estimate = F.least(F.greatest("prediction", low), high).alias("estimated_salary")
+    return scored.select("seq", "standardized_title", "standardized_location", estimate)
+
+
 def persist_importances(importances: DataFrame, folder: str) -> None:
     """Store importances (model, feature, importance) split by model."""
     importances.select("model", "feature", "importance").write.partitionBy("model").parquet(folder)

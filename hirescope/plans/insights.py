@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.ml.features import select_features
-from hirescope.ml.models import load_importances, load_models, score
+from hirescope.ml.models import load_importances, load_models, regression_metrics, score
 from hirescope.operators import fields, importance, salary_stats, skills
 
 
@@ -56,6 +56,38 @@ def model_tables(spark: SparkSession, processed: DataFrame, model_dir: str) -> d
     return out
 
 
+def run_model_report(
+    spark: SparkSession, processed: DataFrame, title_field: DataFrame, output_dir: str, model_dir: str
+) -> DataFrame:
+    """Write the chart tables of the models saved in ``model_dir``; return their fit and strongest features.
+
+    Writes ``predicted_vs_actual``, ``top_features`` and, split by field, ``skill_report``. A
+    model that was never saved has no rows.
+
+    Columns: ``model``, ``section`` ('fit' or 'features'), ``rank``, ``feature``, ``label`` and
+    ``value``. The fit covers all salaried postings, those used for training included.
+    """
+    tables = model_tables(spark, processed, model_dir)
+    columns = "model string, section string, rank int, feature string, label string, value double"
+    if not tables:
+        return spark.createDataFrame([], columns)
+    for name, df in tables.items():
+        df.write.parquet(f"{output_dir}/{name}")
+    shares = fields.field_skill_share(fields.assign_fields(processed, title_field), skills.skill_vocabulary(processed))
+    by_skill = importance.skill_importances(load_importances(spark, f"{model_dir}/importances"))
+    by_field = importance.field_skill_importance(fields.top_skills_per_field(shares), by_skill)
+    importance.write_skill_report(importance.skill_report(by_field), f"{output_dir}/skill_report")
+
+    metrics = regression_metrics(spark.read.parquet(f"{output_dir}/predicted_vs_actual"))
+    labelled = [(1, "MAE", "mae"), (2, "RMSE", "rmse"), (3, "R2", "r2")]
+    values = F.array(*[F.struct(F.lit(r).alias("rank"), F.lit(t).alias("label"), F.col(c).alias("value")) for r, t, c in labelled])
+    fit = metrics.select("model", F.inline(values)).selectExpr(
+        "model", "'fit' AS section", "rank", "CAST(NULL AS string) AS feature", "label", "value"
+    )
+    strongest = spark.read.parquet(f"{output_dir}/top_features")
+    return fit.union(strongest.selectExpr("model", "'features'", "rank", "feature", "label", "importance"))
+
+
 def run_insights(
     spark: SparkSession, processed: DataFrame, title_field: DataFrame, output_dir: str, model_dir: str | None = None
 ) -> DataFrame:

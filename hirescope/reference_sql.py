@@ -190,6 +190,16 @@ _PROCESSED = (*_BASE, SALARY_STAGE, FREQUENT, LOWERED, PROCESSED)
 READ_POSTINGS = _with(LOADED) + "SELECT * FROM loaded"
 DEDUPE_POSTINGS = _with(LOADED, DEDUPED) + "SELECT * FROM deduped"
 DROP_INCOMPLETE = _with(*_BASE) + "SELECT * FROM complete"
+REWORDED_REPOSTS = _with(*_BASE) + r"""
+SELECT seq, min(other) AS original_seq, arg_min(shared / (total - shared), other) AS similarity
+FROM (
+  SELECT a.seq, b.seq AS other, len(list_intersect(a.words, b.words)) AS shared, len(a.words) + len(b.words) AS total
+  FROM (SELECT *, list_distinct(regexp_extract_all(lower(description), '[\p{L}\p{Nd}]+')) AS words FROM complete) a
+  JOIN (SELECT *, list_distinct(regexp_extract_all(lower(description), '[\p{L}\p{Nd}]+')) AS words FROM complete) b
+    ON a.company = b.company AND b.seq < a.seq
+)
+WHERE total > 0 AND 100 * shared >= 80 * (total - shared)
+GROUP BY seq"""
 FREQUENT_LOCATIONS = _with(*_BASE, FREQUENT) + "SELECT location, n FROM frequent"
 PARSE_SALARIES = _with(*_BASE, SALARY_STAGE) + (
     "SELECT seq, salary, least(sal_a, sal_b) AS salary_low, (sal_a + sal_b) / 2.0 AS salary_avg FROM salary_values"
@@ -610,6 +620,7 @@ BY_QUERY = {
     "read_postings": READ_POSTINGS,
     "dedupe_postings": DEDUPE_POSTINGS,
     "drop_incomplete": DROP_INCOMPLETE,
+    "reworded_reposts": REWORDED_REPOSTS,
     "cleaning_funnel": CLEANING_FUNNEL,
     "parse_salaries": PARSE_SALARIES,
     "standardize_titles": STANDARDIZE_TITLES,
