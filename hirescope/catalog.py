@@ -659,6 +659,14 @@ def estimate_missing_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def permutation_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse both models predict held-out postings with one feature scrambled."""
+    from hirescope.ml.permutation import permutation_importances as importances
+
+    fitted = fitted_salary_models(spark, data_dir)
+    return importances(fitted.models, fitted.training.test, fitted.training.preparation.skill_features)
+
+
 def salary_insights(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The report job over the processed postings; lists the chart tables written.
 
