@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hirescope import schema
 from hirescope.functions import feature_label, tag_skills
-from hirescope.operators import cleaning, fields, reposts, salary_stats, skills, summaries, trends
+from hirescope.operators import cleaning, employers, fields, reposts, salary_stats, skills, summaries, trends
 from hirescope.plans import ingest as ingest_plan
 from hirescope.plans.collect_and_clean import collect_and_clean as whole_job
 from hirescope.plans.history import merge_history
@@ -687,6 +687,11 @@ def company_repost_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.company_repost_rate(loaded_postings(spark, data_dir))
 
 
+def employer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings, commonest title and skills, remote share and median pay of each employer."""
+    return employers.employer_profiles(staged_postings(spark, data_dir))
+
+
 def title_experience_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median required years and share asking for more than five years, per title."""
     return summaries.title_experience_profile(processed_postings(spark, data_dir))
