@@ -27,6 +27,8 @@ HIDDEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->", re.S | re.I)
 TAG = re.compile(r"<[^>]*>")
 #: Weight of one trigram: neighbours overlap, so they are not independent.
 TRIGRAM_WEIGHT = 0.3
+#: Language code for text of an unknown language.
+UNDETERMINED = "und"
 #: Pages' worth of weight that a group's own counts get from the group above.
 SMOOTHING = 10.0
 
@@ -56,12 +58,13 @@ def fit_trigrams(docs: DataFrame, max_rows: int = 1000) -> TrigramModel:
     """Count trigrams on at most ``max_rows`` texts of each value of ``lang``.
 
     The texts are those whose id hashes lowest. Rows without language or text are left out.
+    Without any such text, the model knows one language only: 'und', for undetermined.
     """
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text").dropna()
     counts = known.groupBy("lang").count().collect()
     languages = sorted(r.lang for r in counts)
     if not languages:
-        raise ValueError("no text has a language to learn from")
+        return TrigramModel([UNDETERMINED], np.full((1, TABLE), -np.log(TABLE)))
     # The share of hashes that gives about max_rows texts of each language.
     share = F.create_map(*[F.lit(x) for r in counts for x in (r.lang, min(1.0, max_rows / r["count"]))])
     sample = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)

@@ -333,6 +333,13 @@ def test_toxicity_on_held_out_texts(spark, empty):
     assert not toxicity.grade_toxicity(docs, toxicity.fit_severity(docs, labels.limit(0))).filter("toxic").count()
 
 
+def test_pages_without_texts_to_learn_from_are_undetermined(spark):
+    model = fit_trigrams(spark.createDataFrame([(1, None, "some text"), (2, "en", None)], "doc_id long, lang string, text string"))
+    pages = spark.createDataFrame([(1, "http://a.de", "<html lang='de'>Hallo"), (2, None, None)], "page_id long, url string, html string")
+    assert {(r.page_id, r.lang) for r in identify_languages(pages, model).collect()} == {(1, "und"), (2, "und")}
+    assert identify_languages(pages.limit(0), model).count() == 0
+
+
 def test_page_language_weighs_all_evidence(spark):
     samples = {"en": "the house and the garden with that", "de": "das haus und der garten mit dem", "fr": "la maison et le jardin avec les"}
     rows = [(10 * k + i, lang, " ".join([text] * 3)) for k in range(30) for i, (lang, text) in enumerate(samples.items())]
