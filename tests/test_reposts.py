@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from hirescope.operators import reposts
 from hirescope.operators.reposts import reworded_reposts
 
 
@@ -42,6 +43,17 @@ def test_every_match_is_found(spark):
     assert _found(spark, rows) == expected
 
 
+def test_large_employers_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(reposts, "BLOCK_TEXTS", 40)
+    monkeypatch.setattr(reposts, "ROUND_STARTS", (0.1, 0.5))
+    rng = random.Random(6)
+    words = [f"word{i}" for i in range(14)]
+    rows = [(seq, "Acme", " ".join(rng.sample(words, rng.randint(4, 11)))) for seq in range(250)]
+    expected = _brute_force(rows)
+    assert 50 < len(expected) < 240
+    assert _found(spark, rows) == expected
+
+
 def test_threshold_case_and_texts_without_words(spark):
     rows = [
         (1, "A", "one two three four five"),
