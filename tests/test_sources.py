@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 
@@ -224,3 +225,14 @@ def test_ingested_seq_orders_board_then_api_by_page_and_position(spark, medium_d
     by_seq = [(r.source, r.page_id, r.position) for r in sorted(rows, key=lambda r: r.seq)]
     by_key = sorted(by_seq, key=lambda k: (k[0] != "board", k[1], k[2]))
     assert by_seq == by_key and len({r.seq for r in rows}) == len(rows)
+
+
+def test_parsed_pages_leave_no_nodes_behind():
+    html = '<div data-testid="searchSerpJob"><h2 data-testid="searchSerpJobTitle"><a href="/x">Dev</a></h2></div>'
+    gc.collect()
+    gc.disable()
+    try:
+        assert parse_cards(html)[0]["job_title"] == "Dev"
+        assert not [o for o in gc.get_objects() if type(o).__name__ == "_Node"]
+    finally:
+        gc.enable()
