@@ -2,21 +2,26 @@
 
 Counts follow the clean job's rules: reposts (same title, company and
 description) count once, through their row with the smallest ``seq``, even when
-that row arrives after a later copy. Each repost key keeps its current first row
-(``seq`` and skills) in streaming state; when an earlier row arrives, the
+that row arrives after a later copy. Each repost key, as a hash, keeps its current
+first row (``seq`` and skills) in streaming state; when an earlier row arrives, the
 operator emits the old row's skills with -1 and the new row's with +1. The
 deltas are appended to a Parquet table, and the counts are their sums, so a
 restart from the checkpoint neither loses nor double-counts a posting.
+
+Calling Python costs far more than looking at a row, so keys share ``STATE_GROUPS``
+groups of state: a large batch makes one call a group, not one a key.
 """
 
 from __future__ import annotations
 
+import json
 import sys
 from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,30 +34,30 @@ from hirescope.functions import decode_skills
 # The state function travels to the Python workers with the job.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STATE_SCHEMA = "seq long, skills array<string>"
+STATE_GROUPS = 1 << 14
+# Repost key -> [seq, skills] of its first row, as JSON.
+STATE_SCHEMA = "firsts string"
 DELTA_SCHEMA = "skill string, delta long"
 
 
 def _keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Track the smallest-seq row of one repost key and emit skill count changes."""
-    best_seq, best_skills = None, None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        i = pdf["seq"].idxmin()
-        if best_seq is None or pdf.at[i, "seq"] < best_seq:
-            best_seq, best_skills = int(pdf.at[i, "seq"]), list(pdf.at[i, "skills"])
-    if best_seq is None:
-        return
+    """Track the smallest-seq row of each repost key of a group and emit skill count changes."""
+    firsts = json.loads(state.get[0]) if state.exists else {}
     changes: Counter = Counter()
-    if state.exists:
-        old_seq, old_skills = state.get
-        if old_seq <= best_seq:
-            return
-        changes.subtract(Counter(list(old_skills)))
-    changes.update(Counter(best_skills))
-    state.update((best_seq, best_skills))
-    rows = [(s, int(d)) for s, d in changes.items() if d != 0]
+    changed = False
+    for pdf in batches:
+        for repost, seq, skills in zip(pdf["key"].tolist(), pdf["seq"].tolist(), pdf["skills"].tolist()):
+            old = firsts.get(repost)
+            if old is not None:
+                if old[0] <= seq:
+                    continue
+                changes.subtract(old[1])
+            firsts[repost] = [seq, list(skills)]
+            changes.update(firsts[repost][1])
+            changed = True
+    if changed:
+        state.update((json.dumps(firsts),))
+    rows = [(s, d) for s, d in changes.items() if d != 0]
     if rows:
         yield pd.DataFrame(rows, columns=["skill", "delta"])
 
@@ -62,9 +67,9 @@ def _first_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        pdf = batch.to_pandas()
-        first = pdf.sort_values("seq", kind="stable").drop_duplicates(subset=list(DEDUPE_KEYS), keep="first")
-        yield pa.RecordBatch.from_pandas(first, schema=batch.schema, preserve_index=False)
+        ordered = batch.take(pc.sort_indices(batch, sort_keys=[("key", "ascending"), ("seq", "ascending")]))
+        keys = ordered.column("key")
+        yield ordered.filter(pa.concat_arrays([pa.array([True]), pc.not_equal(keys[1:], keys[:-1])]))
 
 
 def skill_deltas(raw: DataFrame) -> DataFrame:
@@ -75,9 +80,11 @@ def skill_deltas(raw: DataFrame) -> DataFrame:
     key repeated in a third of a micro-batch sends one row per batch, not all.
     """
     rows = null_tokens(raw).dropna(subset=list(REQUIRED_COLUMNS))
-    keyed = rows.select(*DEDUPE_KEYS, "seq", decode_skills(F.col("skills")).alias("skills"))
+    key = F.sha2(F.to_json(F.struct(*DEDUPE_KEYS)), 256).alias("key")
+    keyed = rows.select(key, "seq", decode_skills(F.col("skills")).alias("skills"))
     combined = keyed.mapInArrow(_first_per_key, keyed.schema)
-    return combined.groupBy(*DEDUPE_KEYS).applyInPandasWithState(
+    grouped = combined.withColumn("state_group", F.pmod(F.xxhash64("key"), F.lit(STATE_GROUPS)))
+    return grouped.groupBy("state_group").applyInPandasWithState(
         _keep_first, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 

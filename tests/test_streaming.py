@@ -7,6 +7,7 @@ from hirescope.operators.skills import skill_counts
 from hirescope.plans.preprocess import preprocess_postings
 from hirescope.session import new_work_dir
 from hirescope.sources.postings_io import read_postings
+from hirescope.streaming import skill_counts as skill_count_stream
 from hirescope.streaming.skill_counts import current_skill_counts, run_skill_count_stream
 
 
@@ -35,3 +36,8 @@ def test_skill_counts_follow_the_earliest_copy_across_restarts(spark):
     _raw(spark, everything).write.parquet(f"{work}/whole")
     batch = {r.skill: r.n for r in skill_counts(preprocess_postings(read_postings(spark, f"{work}/whole"))).collect()}
     assert streamed == batch
+
+
+def test_repost_keys_share_a_group_of_state(spark, monkeypatch):
+    monkeypatch.setattr(skill_count_stream, "STATE_GROUPS", 1)
+    test_skill_counts_follow_the_earliest_copy_across_restarts(spark)
