@@ -10,7 +10,7 @@ category of each categorical column (ascending), then skill flags (ascending).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import (
@@ -75,6 +75,17 @@ class Preparation:
             names += [f"{c}_{v}" for v in self.categories[c]]
         return names + list(self.skill_features)
 
+    def common(self, train: DataFrame, least: int) -> Preparation:
+        """This preparation without the indicators and flags that fewer than ``least`` rows of ``train`` have."""
+        indicators = [F.concat(F.lit(f"{c}_"), F.col(c)) for c in self.categorical]
+        flags = F.coalesce(F.transform("skills", skill_feature), F.array().cast("array<string>"))
+        held = impute_categories(train, self.categorical).select(
+            F.explode(F.array_distinct(F.concat(F.array(*indicators), flags))).alias("feature")
+        )
+        common = {r.feature for r in held.groupBy("feature").count().filter(F.col("count") >= least).collect()}
+        categories = {c: [v for v in self.categories[c] if f"{c}_{v}" in common] for c in self.categorical}
+        return replace(self, categories=categories, skill_features=[f for f in self.skill_features if f in common])
+
 
 def fit_preparation(train: DataFrame, vocabulary_features: list[str]) -> Preparation:
     """Statistics of the training rows: categories, exact medians, means, deviations.

@@ -12,6 +12,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, StringIndexerModel
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -129,13 +130,20 @@ def fit_model(ts: TrainingSet, name: str, params: ModelParams | None = None) ->
     rows are laid out by ``seq`` over a fixed number of partitions: refitting on the
     same rows gives the same model, whatever order they came in. A checkpoint folder
     is set so that long boosting runs cut their lineage.
+
+    Boosting sees each row once, so a feature of fewer rows than a leaf must hold can't
+    split anything. Such features are left out of its vectors, which changes no tree. The
+    forest draws rows repeatedly and needs them all.
     """
     params = params or ModelParams()
     spark = ts.train.sparkSession
     ensure_checkpoint_dir(spark)
     train = ts.train.repartition(params.partitions, "seq").sortWithinPartitions("seq").persist()
     try:
-        pipeline = Pipeline(stages=[*preparation_stages(ts.preparation), regressor(name, params)])
+        preparation = ts.preparation
+        if name == GRADIENT_BOOSTING:
+            preparation = preparation.common(train, params.boosting_min_leaf)
+        pipeline = Pipeline(stages=[*preparation_stages(preparation), regressor(name, params)])
         return pipeline.fit(train)
     finally:
         train.unpersist()
@@ -163,6 +171,14 @@ def regression_metrics(scored: DataFrame) -> DataFrame:
     return agg.select("model", "n", "mae", F.sqrt("_mse").alias("rmse"), r2.alias("r2"))
 
 
+def _vector_names(model: PipelineModel, preparation: Preparation) -> list[str]:
+    """The features in the vectors of ``model``, in order."""
+    labels = [s.labels for s in model.stages if isinstance(s, StringIndexerModel)]
+    names = [f"{c}_z" for c in preparation.numeric]
+    names += [f"{c}_{v}" for c, values in zip(preparation.categorical, labels) for v in values]
+    return names + [w for s in model.stages if isinstance(s, CountVectorizerModel) for w in s.vocabulary]
+
+
 def feature_importances(spark: SparkSession, models: dict[str, PipelineModel], preparation: Preparation) -> DataFrame:
     """Impurity importance of every feature per model, ranked strongest first.
 
@@ -173,7 +189,8 @@ def feature_importances(spark: SparkSession, models: dict[str, PipelineModel], p
     rows = []
     for model_name, model in models.items():
         vector = model.stages[-1].featureImportances.toArray()
-        rows += [(model_name, names[i], float(vector[i])) for i in range(len(names))]
+        used = dict(zip(_vector_names(model, preparation), vector.tolist()))
+        rows += [(model_name, name, used.get(name, 0.0)) for name in names]
     df = spark.createDataFrame(rows, "model string, feature string, importance double")
     w = Window.partitionBy("model").orderBy(F.desc("importance"), F.asc("feature"))
     return df.select("model", F.row_number().over(w).cast("int").alias("rank"), "feature", "importance")

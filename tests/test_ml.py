@@ -152,3 +152,11 @@ def test_predicted_vs_actual_ranges_over_all_salaried_rows(spark, fitted, small_
 def test_preparation_queries_read_stored_rows(spark, small_dir, name):
     plan = getattr(catalog, name)(spark, small_dir)._jdf.queryExecution().toString()
     assert "processed-" in plan and "raw_postings" not in plan
+
+
+def test_boosting_leaves_out_features_too_rare_to_split(spark, fitted):
+    sizes = {name: model.stages[-1].numFeatures for name, model in fitted.models.items()}
+    names = fitted.training.preparation.feature_names()
+    assert sizes["gradient_boosting"] < sizes["random_forest"] == len(names)
+    listed = feature_importances(spark, fitted.models, fitted.training.preparation)
+    assert {r["count"] for r in listed.groupBy("model").count().collect()} == {len(names)}
