@@ -1,6 +1,6 @@
-"""Salary models on Spark MLlib: fitting, scoring, evaluation and persistence.
+"""Salary models as Spark ML pipelines: fitting, scoring, evaluation and persistence.
 
-A model is an MLlib ``PipelineModel``: the frozen preparation stages followed by
+A model is a ``PipelineModel``: the frozen preparation stages followed by
 a random forest or gradient-boosted trees. Saving the pipeline saves the
 preparation with it, so a loaded model scores raw feature rows directly,
 including rows with categories never seen in training.
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, StringIndexerModel
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +27,7 @@ from hirescope.ml.features import (
     select_features,
     split_train_test,
 )
+from hirescope.ml.forest import grow_forest
 from hirescope.operators.skills import skill_features, skill_vocabulary
 from hirescope.session import ensure_checkpoint_dir
 
@@ -37,6 +38,7 @@ GRADIENT_BOOSTING = "gradient_boosting"
 MODEL_NAMES = (RANDOM_FOREST, GRADIENT_BOOSTING)
 SEED = 42
 MIN_SALARIED_ROWS = 50
+FOREST_TASK_ROWS = 50_000
 
 
 @dataclass
@@ -45,9 +47,8 @@ class ModelParams:
 
     Salary text yields a heavy-tailed target ('$80K' reads as 80, monthly pay
     stays monthly), so single-row leaves fit noise; the leaf minimums keep
-    both models better than the mean predictor on held-out rows. The memory per
-    pass and cached node ids let the forest grow many nodes per data scan. The same
-    rows, seed and ``partitions`` give the same model; raise the latter for large inputs.
+    both models better than the mean predictor on held-out rows. The same rows,
+    seed and ``partitions`` give the same model.
     """
 
     forest_trees: int = 100
@@ -62,34 +63,42 @@ class ModelParams:
     seed: int = SEED
 
 
-def regressor(name: str, params: ModelParams):
-    if name == RANDOM_FOREST:
-        return RandomForestRegressor(
-            featuresCol="features",
-            labelCol=TARGET,
-            predictionCol="prediction",
-            numTrees=params.forest_trees,
-            maxDepth=params.forest_depth,
-            featureSubsetStrategy="all",
-            minInstancesPerNode=params.forest_min_leaf,
-            maxMemoryInMB=params.max_memory_mb,
-            cacheNodeIds=True,
-            seed=params.seed,
-        )
-    if name == GRADIENT_BOOSTING:
-        return GBTRegressor(
-            featuresCol="features",
-            labelCol=TARGET,
-            predictionCol="prediction",
-            maxIter=params.boosting_rounds,
-            maxDepth=params.boosting_depth,
-            stepSize=params.boosting_rate,
-            lossType="squared",
-            minInstancesPerNode=params.boosting_min_leaf,
-            maxMemoryInMB=params.max_memory_mb,
+def _boosting(params: ModelParams) -> GBTRegressor:
+    return GBTRegressor(
+        featuresCol="features",
+        labelCol=TARGET,
+        predictionCol="prediction",
+        maxIter=params.boosting_rounds,
+        maxDepth=params.boosting_depth,
+        stepSize=params.boosting_rate,
+        lossType="squared",
+        minInstancesPerNode=params.boosting_min_leaf,
+        maxMemoryInMB=params.max_memory_mb,
+        seed=params.seed,
+    )
+
+
+def _fit_forest(train: DataFrame, preparation: Preparation, params: ModelParams) -> PipelineModel:
+    """Grow the forest on the prepared rows; tasks get about ``FOREST_TASK_ROWS`` rows each."""
+    prepared = Pipeline(stages=preparation_stages(preparation)).fit(train)
+    numeric = [f"{c}_z" for c in preparation.numeric]
+    tasks = max(params.partitions, -(-train.count() // FOREST_TASK_ROWS))
+    rows = prepared.transform(train).select("seq", TARGET, *numeric, "features")
+    rows = rows.repartition(tasks, "seq").sortWithinPartitions("seq").persist()
+    try:
+        forest = grow_forest(
+            rows,
+            TARGET,
+            numeric,
+            n_features=rows.first().features.size,
+            n_trees=params.forest_trees,
+            depth=params.forest_depth,
+            min_leaf=params.forest_min_leaf,
             seed=params.seed,
         )
-    raise ValueError(f"unknown model {name!r}")
+    finally:
+        rows.unpersist()
+    return PipelineModel([*prepared.stages, forest])
 
 
 @dataclass
@@ -126,25 +135,26 @@ def fit_model(ts: TrainingSet, name: str, params: ModelParams | None = None) ->
     """Fit one salary model on the training rows.
 
     The training rows are cached for the duration of the fit (tree learners scan
-    them once per level or round). They sample rows by partition and place, so the
-    rows are laid out by ``seq`` over a fixed number of partitions: refitting on the
-    same rows gives the same model, whatever order they came in. A checkpoint folder
-    is set so that long boosting runs cut their lineage.
+    them once per level or round). They are laid out by ``seq`` over a number of
+    partitions that depends on the rows alone: refitting on the same rows gives the
+    same model, whatever order they came in. A checkpoint folder is set so that long
+    boosting runs cut their lineage.
 
     Boosting sees each row once, so a feature of fewer rows than a leaf must hold can't
     split anything. Such features are left out of its vectors, which changes no tree. The
     forest draws rows repeatedly and needs them all.
     """
     params = params or ModelParams()
+    if name == RANDOM_FOREST:
+        return _fit_forest(ts.train, ts.preparation, params)
+    if name != GRADIENT_BOOSTING:
+        raise ValueError(f"unknown model {name!r}")
     spark = ts.train.sparkSession
     ensure_checkpoint_dir(spark)
     train = ts.train.repartition(params.partitions, "seq").sortWithinPartitions("seq").persist()
     try:
-        preparation = ts.preparation
-        if name == GRADIENT_BOOSTING:
-            preparation = preparation.common(train, params.boosting_min_leaf)
-        pipeline = Pipeline(stages=[*preparation_stages(preparation), regressor(name, params)])
-        return pipeline.fit(train)
+        preparation = ts.preparation.common(train, params.boosting_min_leaf)
+        return Pipeline(stages=[*preparation_stages(preparation), _boosting(params)]).fit(train)
     finally:
         train.unpersist()
 
