@@ -8,7 +8,8 @@ Collected rows land as Parquet files; a file stream hands each micro-batch to
   only stored rows sharing a key with the batch are deduplicated again;
 * location frequencies are recounted over the merged clean rows, so earlier
   rows switch to their raw location once it becomes frequent;
-* the processed table is derived from the merged clean rows.
+* all other derived columns depend on their row alone: they are derived once, when a
+  row arrives, and stored with the clean rows.
 
 Each merge writes a new version of the stored tables and then its commit
 marker. A batch replayed after a restart gives the same tables again, so no batch
@@ -24,7 +25,14 @@ from functools import reduce
 from pyspark.sql import functions as F
 
 from hirescope import schema
-from hirescope.operators.cleaning import DEDUPE_KEYS, clean_postings, dedupe_postings, derive_columns, null_tokens
+from hirescope.operators.cleaning import (
+    DEDUPE_KEYS,
+    clean_postings,
+    dedupe_postings,
+    derive_own_columns,
+    null_tokens,
+    standardize_locations,
+)
 from hirescope.plans.store import VersionedStore
 
 PROCESSED_KEY_COLUMNS = [
@@ -64,14 +72,14 @@ class IncrementalCleaner:
 
     def apply_batch(self, batch: DataFrame) -> None:
         """Merge one batch of collected rows; merging it again changes nothing."""
-        incoming = clean_postings(null_tokens(batch.select(*schema.RAW_COLUMNS)))
+        incoming = derive_own_columns(clean_postings(null_tokens(batch.select(*schema.RAW_COLUMNS))))
         current = self.store.read("clean")
         merged = incoming if current is None else merge_clean(current, incoming)
         spark = self.spark
         self.store.commit(
             {
                 "clean": merged,
-                "processed": lambda paths: derive_columns(spark.read.parquet(paths["clean"])).select(
+                "processed": lambda paths: standardize_locations(spark.read.parquet(paths["clean"])).select(
                     *schema.PROCESSED_COLUMNS
                 ),
             }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from hirescope import schema
 from hirescope.operators.cleaning import clean_postings
 from hirescope.streaming.incremental_clean import IncrementalCleaner, merge_clean
@@ -27,3 +29,14 @@ def test_batches_in_any_order_give_the_batch_result(spark):
     for part in [rows[30:], rows[:10], rows[10:30], rows[:10]]:
         cleaner.apply_batch(_raw(spark, part))
     assert sorted(r.seq for r in cleaner.processed().collect()) == whole
+
+
+def test_stored_rows_keep_what_was_derived_on_arrival(spark):
+    cleaner = IncrementalCleaner(spark, new_work_dir(spark, "incremental-test"))
+    cleaner.apply_batch(_raw(spark, [(1, "b", "Data Analyst", "C", "Reno", "$90,000 a year", "5 years of experience")]))
+    # Marked in the store, so that a merge that derives the column again would show.
+    marked = cleaner.store.read("clean").withColumn("experience_years", F.lit(99))
+    cleaner.store.commit({"clean": marked})
+    cleaner.apply_batch(_raw(spark, [(i, "b", f"T{i}", "C", "Reno", None, "2 years of experience") for i in range(2, 6)]))
+    found = {r.seq: (r.experience_years, r.standardized_location) for r in cleaner.processed().collect()}
+    assert found == {1: (99, "Reno")} | {i: (2, "Reno") for i in range(2, 6)}
