@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -36,33 +37,42 @@ SPLITS = (
 )
 
 
+@dataclass
 class Rows:
     """Feature vectors as cut numbers: ``codes`` of the numeric features, then the indicators that each row has."""
 
-    def __init__(self, vectors: pa.StructArray, cuts: list[list[float]]):
+    size: int
+    codes: np.ndarray
+    row: np.ndarray
+    feature: np.ndarray
+
+    @classmethod
+    def read(cls, vectors: pa.StructArray, cuts: list[list[float]]) -> Rows:
         _, _, indices, values = vectors.flatten()
-        self.size = len(vectors)
+        size = len(vectors)
         lengths = values.value_lengths().to_numpy(zero_copy_only=False)
-        row = np.repeat(np.arange(self.size), lengths)
+        row = np.repeat(np.arange(size), lengths)
         feature = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         sparse = indices.is_valid().to_numpy(zero_copy_only=False)
         feature[sparse[row]] = indices.flatten().to_numpy()
         value = values.flatten().to_numpy()
-        self.codes = np.zeros((len(cuts), self.size), np.uint8)
+        codes = np.zeros((len(cuts), size), np.uint8)
         for k, places in enumerate(cuts):
-            x = np.zeros(self.size)
+            x = np.zeros(size)
             x[row[feature == k]] = value[feature == k]
-            self.codes[k] = np.searchsorted(places, x)
+            codes[k] = np.searchsorted(places, x)
         has = (feature >= len(cuts)) & (value != 0)
-        self.row, self.feature = row[has], feature[has]
+        return cls(size, codes, row[has], feature[has])
 
-    def nodes(self, trees: dict[str, np.ndarray], n_trees: int, depth: int) -> np.ndarray:
-        """The node that each row reaches in each tree after ``depth`` steps."""
+    def nodes(self, trees: dict[str, np.ndarray], roots: np.ndarray, depth: int) -> np.ndarray:
+        """The node that each row reaches after ``depth`` steps from each of ``roots``."""
         used, column = np.unique(trees["feature"], return_inverse=True)
-        place = np.minimum(np.searchsorted(used, self.feature), len(used) - 1)
-        known = used[place] == self.feature
-        row, place = self.row[known], place[known]
-        reached = np.empty((n_trees, self.size), np.int32)
+        places = np.full(max(used[-1], self.feature.max(initial=0)) + 1, -1)
+        places[used] = np.arange(len(used))
+        place = places[self.feature]
+        row, place = self.row[place >= 0], place[place >= 0]
+        column, cut, left = column.astype(np.int32), trees["cut"].astype(np.uint8), trees["left"].astype(np.int32)
+        reached = np.empty((len(roots), self.size), np.int32)
         for start in range(0, self.size, BLOCK_ROWS):
             end = min(start + BLOCK_ROWS, self.size)
             code = np.zeros((end - start, len(used)), np.uint8)
@@ -70,10 +80,10 @@ class Rows:
             code[row[a:b] - start, place[a:b]] = 1
             for k in np.flatnonzero(used < len(self.codes)):
                 code[:, k] = self.codes[used[k], start:end]
-            flat, first = code.ravel(), np.arange(end - start) * len(used)
-            node = np.repeat(np.arange(n_trees)[:, None], end - start, axis=1)
+            flat, first = code.ravel(), np.arange(end - start, dtype=np.int32) * len(used)
+            node = np.repeat(roots.astype(np.int32)[:, None], end - start, axis=1)
             for _ in range(depth):
-                node = trees["left"][node] + (flat[first + column[node]] > trees["cut"][node])
+                node = left[node] + (flat[first + column[node]] > cut[node])
             reached[:, start:end] = node
         return reached
 
@@ -97,14 +107,16 @@ def _sum_cells(batches: Iterator[pa.RecordBatch], cuts, trees, slot, n_trees, de
     table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
     if table is None or table.num_rows == 0:
         return
-    rows = Rows(table.column("features").combine_chunks(), cuts)
+    rows = Rows.read(table.column("features").combine_chunks(), cuts)
     seq, label = table.column("seq").to_numpy(), table.column("label").to_numpy()
     every = np.arange(rows.size)
     starts = 1 + np.arange(len(cuts)) * (MAX_CUTS + 1)
     columns = [np.zeros(rows.size, np.int64), *(s + c.astype(np.int64) for s, c in zip(starts, rows.codes))]
     row = np.concatenate([*(every for _ in columns), rows.row])
     column = np.concatenate([*columns, rows.feature + (1 + len(cuts) * MAX_CUTS)])
-    reached = rows.nodes(trees, n_trees, depth)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    reached = rows.nodes(trees, np.arange(n_trees), depth)
     for tree in range(n_trees):
         at, n = slot[reached[tree]].astype(np.int64), _draws(seq, tree, seed)
         live = ((at >= 0) & (n > 0))[row]
@@ -114,7 +126,11 @@ def _sum_cells(batches: Iterator[pa.RecordBatch], cuts, trees, slot, n_trees, de
         cell = at[r] * width + column[live]
         size = (int(at.max()) + 1) * width
         if size > 4 * len(cell):
-            cells, cell = np.unique(cell, return_inverse=True)
+            # Columns are in order, so ordering the few slots brings equal cells together.
+            order = np.argsort(at[r].astype(np.min_scalar_type(at.max())), kind="stable")
+            r, cell = r[order], cell[order]
+            starts = np.diff(cell, prepend=-1) != 0
+            cells, cell = cell[starts], np.cumsum(starts) - 1
             count, total = np.bincount(cell, n[r]), np.bincount(cell, (n * label)[r])
         else:
             count, total = np.bincount(cell, n[r]), np.bincount(cell, (n * label)[r])
@@ -140,7 +156,15 @@ def _best_splits(sums: pa.Table, n_numeric: int, width: int, min_leaf: int) -> p
     )
     cells, at = np.unique(cells, return_inverse=True)
     n, total = np.bincount(at, n), np.bincount(at, total)
-    slot, column = np.divmod(cells, width)
+    found = best_splits(*np.divmod(cells, width), n, total, n_numeric, min_leaf)
+    tree = np.full(len(found["slot"]), sums.column("tree")[0].as_py(), np.int32)
+    return pa.table({"tree": tree} | found)
+
+
+def best_splits(
+    slot: np.ndarray, column: np.ndarray, n: np.ndarray, total: np.ndarray, n_numeric: int, min_leaf: int
+) -> dict[str, np.ndarray]:
+    """The best split of each node, from the rows ``n`` and label sums ``total`` of its cells in order."""
     whole = column == 0
     node = np.cumsum(whole) - 1
     all_n, all_total = n[whole], total[whole]
@@ -172,12 +196,31 @@ def _best_splits(sums: pa.Table, n_numeric: int, width: int, min_leaf: int) -> p
     best = order[first]
     out = np.zeros((5, len(all_n)))
     out[:, found] = feature[best], cut[best], gain[best], right_n[best], right_total[best]
-    tree = np.full(len(all_n), sums.column("tree")[0].as_py())
-    ints = [pa.array(x.astype(np.int32)) for x in (tree, slot[whole], out[0], out[1])]
-    return pa.Table.from_arrays(
-        [*ints, *map(pa.array, (out[2], all_n, all_total, out[3], out[4]))],
-        ["tree", "slot", "feature", "cut", "gain", "n", "total", "right_n", "right_total"],
-    )
+    slot, feature, cut = (x.astype(np.int32) for x in (slot[whole], out[0], out[1]))
+    found = {"slot": slot, "feature": feature, "cut": cut, "gain": out[2], "n": all_n, "total": all_total}
+    return found | {"right_n": out[3], "right_total": out[4]}
+
+
+def new_trees(n_trees: int) -> dict[str, np.ndarray]:
+    """Trees that are only a root each."""
+    ints = {"tree": np.arange(n_trees), "feature": np.zeros(n_trees, int), "cut": np.full(n_trees, LEAF), "left": np.arange(n_trees)}
+    return ints | {"value": np.zeros(n_trees), "gain": np.zeros(n_trees)}
+
+
+def split_nodes(
+    trees: dict[str, np.ndarray], node: np.ndarray, found: dict[str, np.ndarray]
+) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """``trees`` with each ``node`` split as ``found``, the new nodes, and the rows in each of them."""
+    trees = {name: x.copy() for name, x in trees.items()}
+    for name in ("feature", "cut", "gain"):
+        trees[name][node] = found[name]
+    trees["left"][node] = len(trees["left"]) + 2 * np.arange(len(node))
+    n = np.stack([found["n"] - found["right_n"], found["right_n"]], axis=1).ravel()
+    total = np.stack([found["total"] - found["right_total"], found["right_total"]], axis=1).ravel()
+    children = len(trees["left"]) + np.arange(len(n))
+    new = {"tree": np.repeat(trees["tree"][node], 2), "left": children, "value": total / n}
+    new |= {"feature": np.zeros(len(n), int), "cut": np.full(len(n), LEAF), "gain": np.zeros(len(n))}
+    return {name: np.concatenate([x, new[name]]) for name, x in trees.items()}, children, n
 
 
 def numeric_cuts(rows: DataFrame, numeric: list[str]) -> list[list[float]]:
@@ -193,8 +236,8 @@ def numeric_cuts(rows: DataFrame, numeric: list[str]) -> list[list[float]]:
     return cuts
 
 
-class ForestModel(Model, DefaultParamsWritable, DefaultParamsReadable):
-    """A fitted forest: adds the mean of its trees' predictions as ``prediction``.
+class TreesModel(Model, DefaultParamsWritable, DefaultParamsReadable):
+    """Fitted trees: adds what they predict together as ``prediction``.
 
     Nodes of all trees are numbered together, the roots first. A row goes from a node to
     the one numbered ``left``, or to the next one if its ``feature`` lies beyond ``cut``.
@@ -212,6 +255,24 @@ class ForestModel(Model, DefaultParamsWritable, DefaultParamsReadable):
     def numFeatures(self) -> int:
         return self.getOrDefault(self.size)
 
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        trees, cuts, depth = self.arrays(), self.getOrDefault(self.cuts), self.getOrDefault(self.depth)
+        roots, value, joined = np.arange(trees["tree"].max() + 1), trees["value"], self.joined
+
+        @F.arrow_udf("double")
+        def predict(vectors: pa.Array) -> pa.Array:
+            return pa.array(joined(value, Rows.read(vectors, cuts).nodes(trees, roots, depth)))
+
+        return dataset.withColumn("prediction", predict(F.unwrap_udt("features")))
+
+
+class ForestModel(TreesModel):
+    """A fitted forest: predicts the mean of its trees' predictions."""
+
+    @staticmethod
+    def joined(value: np.ndarray, reached: np.ndarray) -> np.ndarray:
+        return np.clip(value[reached].mean(axis=0), value.min(), value.max())
+
     @property
     def featureImportances(self) -> DenseVector:
         """Each feature's share of the gains of a tree, as a mean over the trees that have a split."""
@@ -221,17 +282,6 @@ class ForestModel(Model, DefaultParamsWritable, DefaultParamsReadable):
         total = np.bincount(trees["feature"], share, minlength=self.numFeatures)
         return DenseVector(total / (total.sum() or 1.0))
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        trees, cuts, depth = self.arrays(), self.getOrDefault(self.cuts), self.getOrDefault(self.depth)
-        n_trees, value = int(trees["tree"].max()) + 1, trees["value"]
-
-        @F.arrow_udf("double")
-        def predict(vectors: pa.Array) -> pa.Array:
-            mean = value[Rows(vectors, cuts).nodes(trees, n_trees, depth)].mean(axis=0)
-            return pa.array(np.clip(mean, value.min(), value.max()))
-
-        return dataset.withColumn("prediction", predict(F.unwrap_udt("features")))
-
 
 def grow_forest(
     rows: DataFrame, label: str, numeric: list[str], n_features: int, n_trees: int, depth: int, min_leaf: int, seed: int
@@ -246,47 +296,31 @@ def grow_forest(
     middle = rows.agg(F.avg(label)).first()[0] or 0.0
     width = 1 + len(cuts) * MAX_CUTS + n_features
     data = rows.select("seq", (F.col(label) - middle).alias("label"), F.unwrap_udt("features").alias("features"))
-    trees = {
-        "tree": np.arange(n_trees),
-        "feature": np.zeros(n_trees, int),
-        "cut": np.full(n_trees, LEAF),
-        "left": np.arange(n_trees),
-        "value": np.zeros(n_trees),
-        "gain": np.zeros(n_trees),
-    }
+    trees = new_trees(n_trees)
     open_nodes = np.arange(n_trees)
     for level in range(depth):
         # Open nodes are in the order of their trees; a slot is a node's place within its tree.
         first = np.searchsorted(trees["tree"][open_nodes], np.arange(n_trees))
         slot = np.full(len(trees["tree"]), -1)
         slot[open_nodes] = np.arange(len(open_nodes)) - first[trees["tree"][open_nodes]]
-        grown = dict(trees)
 
-        def sum_cells(batches, grown=grown, slot=slot, level=level):
+        def sum_cells(batches, grown=trees, slot=slot, level=level):
             return _sum_cells(batches, cuts, grown, slot, n_trees, level, seed, width)
 
-        def best_splits(sums):
+        def split(sums):
             return _best_splits(sums, len(cuts), width, min_leaf)
 
-        found = data.mapInArrow(sum_cells, SUMS).groupBy("tree", "part").applyInArrow(best_splits, SPLITS)
+        found = data.mapInArrow(sum_cells, SUMS).groupBy("tree", "part").applyInArrow(split, SPLITS)
         found = found.toArrow().sort_by([("tree", "ascending"), ("slot", "ascending")])
         found = {c: found.column(c).to_numpy() for c in found.column_names}
         node = open_nodes[first[found["tree"]] + found["slot"]]
         if level == 0:
             trees["value"][node] = found["total"] / found["n"]
-        split = found["gain"] > 0
-        node, found = node[split], {c: x[split] for c, x in found.items()}
+        gains = found["gain"] > 0
+        node, found = node[gains], {c: x[gains] for c, x in found.items()}
         if not len(node):
             break
-        for name in ("feature", "cut", "gain"):
-            trees[name][node] = found[name]
-        trees["left"][node] = len(trees["left"]) + 2 * np.arange(len(node))
-        n = np.stack([found["n"] - found["right_n"], found["right_n"]], axis=1).ravel()
-        total = np.stack([found["total"] - found["right_total"], found["right_total"]], axis=1).ravel()
-        children = len(trees["left"]) + np.arange(len(n))
-        new = {"tree": np.repeat(found["tree"], 2), "left": children, "value": total / n}
-        new |= {"feature": np.zeros(len(n), int), "cut": np.full(len(n), LEAF), "gain": np.zeros(len(n))}
-        trees = {name: np.concatenate([values, new[name]]) for name, values in trees.items()}
+        trees, children, n = split_nodes(trees, node, found)
         open_nodes = children[n >= 2 * min_leaf]
         if not len(open_nodes):
             break

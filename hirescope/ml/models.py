@@ -9,15 +9,16 @@ including rows with categories never seen in training.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, StringIndexerModel
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirescope import schema
+from hirescope.ml.boosting import grow_boosting
 from hirescope.ml.features import (
     FEATURE_COLUMNS,
     TARGET,
@@ -29,7 +30,6 @@ from hirescope.ml.features import (
 )
 from hirescope.ml.forest import grow_forest
 from hirescope.operators.skills import skill_features, skill_vocabulary
-from hirescope.session import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -38,12 +38,12 @@ GRADIENT_BOOSTING = "gradient_boosting"
 MODEL_NAMES = (RANDOM_FOREST, GRADIENT_BOOSTING)
 SEED = 42
 MIN_SALARIED_ROWS = 50
-FOREST_TASK_ROWS = 50_000
+TASK_ROWS = 50_000
 
 
 @dataclass
 class ModelParams:
-    """Tree settings: 100 trees each; depth, leaf sizes and memory are parameters.
+    """Tree settings: 100 trees each; depth and leaf sizes are parameters.
 
     Salary text yields a heavy-tailed target ('$80K' reads as 80, monthly pay
     stays monthly), so single-row leaves fit noise; the leaf minimums keep
@@ -58,47 +58,22 @@ class ModelParams:
     boosting_depth: int = 3
     boosting_rate: float = 0.1
     boosting_min_leaf: int = 30
-    max_memory_mb: int = 1024
     partitions: int = 8
     seed: int = SEED
 
 
-def _boosting(params: ModelParams) -> GBTRegressor:
-    return GBTRegressor(
-        featuresCol="features",
-        labelCol=TARGET,
-        predictionCol="prediction",
-        maxIter=params.boosting_rounds,
-        maxDepth=params.boosting_depth,
-        stepSize=params.boosting_rate,
-        lossType="squared",
-        minInstancesPerNode=params.boosting_min_leaf,
-        maxMemoryInMB=params.max_memory_mb,
-        seed=params.seed,
-    )
-
-
-def _fit_forest(train: DataFrame, preparation: Preparation, params: ModelParams) -> PipelineModel:
-    """Grow the forest on the prepared rows; tasks get about ``FOREST_TASK_ROWS`` rows each."""
+def _fit_trees(train: DataFrame, preparation: Preparation, partitions: int, grow: Callable, **settings) -> PipelineModel:
+    """Let ``grow`` fit trees on the prepared rows; tasks get about ``TASK_ROWS`` rows each."""
     prepared = Pipeline(stages=preparation_stages(preparation)).fit(train)
     numeric = [f"{c}_z" for c in preparation.numeric]
-    tasks = max(params.partitions, -(-train.count() // FOREST_TASK_ROWS))
+    tasks = max(partitions, -(-train.count() // TASK_ROWS))
     rows = prepared.transform(train).select("seq", TARGET, *numeric, "features")
     rows = rows.repartition(tasks, "seq").sortWithinPartitions("seq").persist()
     try:
-        forest = grow_forest(
-            rows,
-            TARGET,
-            numeric,
-            n_features=rows.first().features.size,
-            n_trees=params.forest_trees,
-            depth=params.forest_depth,
-            min_leaf=params.forest_min_leaf,
-            seed=params.seed,
-        )
+        trees = grow(rows, TARGET, numeric, n_features=rows.first().features.size, **settings)
     finally:
         rows.unpersist()
-    return PipelineModel([*prepared.stages, forest])
+    return PipelineModel([*prepared.stages, trees])
 
 
 @dataclass
@@ -137,8 +112,7 @@ def fit_model(ts: TrainingSet, name: str, params: ModelParams | None = None) ->
     The training rows are cached for the duration of the fit (tree learners scan
     them once per level or round). They are laid out by ``seq`` over a number of
     partitions that depends on the rows alone: refitting on the same rows gives the
-    same model, whatever order they came in. A checkpoint folder is set so that long
-    boosting runs cut their lineage.
+    same model, whatever order they came in.
 
     Boosting sees each row once, so a feature of fewer rows than a leaf must hold can't
     split anything. Such features are left out of its vectors, which changes no tree. The
@@ -146,17 +120,28 @@ def fit_model(ts: TrainingSet, name: str, params: ModelParams | None = None) ->
     """
     params = params or ModelParams()
     if name == RANDOM_FOREST:
-        return _fit_forest(ts.train, ts.preparation, params)
+        return _fit_trees(
+            ts.train,
+            ts.preparation,
+            params.partitions,
+            grow_forest,
+            n_trees=params.forest_trees,
+            depth=params.forest_depth,
+            min_leaf=params.forest_min_leaf,
+            seed=params.seed,
+        )
     if name != GRADIENT_BOOSTING:
         raise ValueError(f"unknown model {name!r}")
-    spark = ts.train.sparkSession
-    ensure_checkpoint_dir(spark)
-    train = ts.train.repartition(params.partitions, "seq").sortWithinPartitions("seq").persist()
-    try:
-        preparation = ts.preparation.common(train, params.boosting_min_leaf)
-        return Pipeline(stages=[*preparation_stages(preparation), _boosting(params)]).fit(train)
-    finally:
-        train.unpersist()
+    return _fit_trees(
+        ts.train,
+        ts.preparation.common(ts.train, params.boosting_min_leaf),
+        params.partitions,
+        grow_boosting,
+        n_trees=params.boosting_rounds,
+        depth=params.boosting_depth,
+        min_leaf=params.boosting_min_leaf,
+        rate=params.boosting_rate,
+    )
 
 
 def score(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
