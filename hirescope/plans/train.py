@@ -32,6 +32,7 @@ from hirescope.ml.models import (
 class FittedSalaryModels:
     training: TrainingSet
     models: dict[str, PipelineModel]
+    processed: DataFrame
 
 
 def train_salary_models(
@@ -42,7 +43,7 @@ def train_salary_models(
     ``staging`` is an optional new shared folder for the split model rows.
     """
     ts = training_set(processed, staging)
-    return FittedSalaryModels(ts, {name: fit_model(ts, name, params) for name in names})
+    return FittedSalaryModels(ts, {name: fit_model(ts, name, params) for name in names}, processed)
 
 
 def held_out_metrics(fitted: FittedSalaryModels) -> DataFrame:
