@@ -43,6 +43,17 @@ def test_every_posting_without_salary_gets_an_estimate(spark, tables):
     assert all(low <= r.estimated_salary <= high for r in found)
 
 
+def test_models_and_what_uses_them_clean_postings_once(spark, small_dir, monkeypatch):
+    cleaned = []
+    clean = catalog.processed_postings
+    monkeypatch.setattr(catalog, "processed_postings", lambda *a: cleaned.append(a) or clean(*a))
+    # A spelling of the folder of its own, without models yet.
+    tables = f"{small_dir}/./."
+    catalog.estimate_missing_salaries(spark, tables)
+    catalog.salary_model_report(spark, tables)
+    assert len(cleaned) == 1
+
+
 def test_last_job_is_the_newest_of_the_same_tables(spark, tmp_path):
     log = str(tmp_path / "log")
     assert models.last_job(spark, log, "a") is None
