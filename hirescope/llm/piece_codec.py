@@ -32,6 +32,8 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 MAX_REMEMBERED = 100_000
 # Characters of new words whose tables are filled together.
 BLOCK_CHARS = 250_000
+# Characters of texts split into words at a time: as words they take many times that.
+HELD_CHARS = 1_000_000
 NEIGHBOUR_SLOTS = 1 << 20
 
 
@@ -258,8 +260,9 @@ class PieceCodec:
         """Per text: the number of ids, the ids joined by commas, and the text they decode to."""
         held: list[list[str]] = []
         new: dict[str, None] = {}
-        size = 0
+        size = chars = 0
         for text in texts:
+            chars += len(text)
             words = WORD.findall(self.library.normalize(text))
             held.append(words)
             for word in words:
@@ -269,9 +272,9 @@ class PieceCodec:
                     else:
                         new[word] = None
                         size += len(word)
-            if size > BLOCK_CHARS:
+            if size > BLOCK_CHARS or chars > HELD_CHARS:
                 yield from self._digest_words(held, list(new))
-                held, new, size = [], {}, 0
+                held, new, size, chars = [], {}, 0, 0
         yield from self._digest_words(held, list(new))
 
     def _digest_words(self, texts: list[list[str]], new: list[str]) -> Iterable[tuple[int, str, str]]:

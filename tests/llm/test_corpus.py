@@ -241,6 +241,16 @@ def test_long_line_between_unlike_neighbours(spark):
     assert found == {0: (0, texts[0]), 1: (1, "d\ne"), 2: (0, texts[2]), 3: (1, ""), 4: (2, "\nh")}
 
 
+def test_encoder_holds_few_texts_at_a_time():
+    codec = PieceCodec(tokenizer_file("piece_bpe_32k.model"))
+    read = []
+    texts = (read.append(k) or "the same few words again " * 4_000 for k in range(50))
+    found = codec.digests(texts)
+    first = next(found)
+    assert len(read) < 20
+    assert [first] * 49 == list(found)
+
+
 def test_pieces_equal_the_library(docs, texts):
     model = tokenizer_file("piece_bpe_32k.model")
     library, codec = sentencepiece.SentencePieceProcessor(model_proto=model), PieceCodec(model)
