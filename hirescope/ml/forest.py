@@ -29,8 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_CUTS = 31
 # No cut: every value stays on the left, which leads a leaf to itself.
 LEAF = 255
-# Rows looked up together, and nodes of a tree whose sums are grouped together.
-BLOCK_ROWS, PART_NODES = 2048, 64
+# Rows looked up together, rows summed together, and nodes of a tree whose sums are grouped together.
+BLOCK_ROWS, SUM_ROWS, PART_NODES = 2048, 16_384, 64
 SUMS = "tree int, part int, task int, cells binary, n binary, total binary"
 SPLITS = (
     "tree int, slot int, feature int, cut int, gain double, n double, total double, right_n double, right_total double"
@@ -88,17 +88,23 @@ class Rows:
         return reached
 
 
-def _draws(seq: np.ndarray, tree: int, seed: int) -> np.ndarray:
-    """How often ``tree`` draws each row: Poisson counts that depend on ``seq`` only."""
+def _draw_table() -> np.ndarray:
+    """How often a row is drawn, for each of 65,536 equally likely cases: Poisson counts."""
+    below = np.cumsum(np.exp(-1) / np.cumprod([1, 1, 2, 3, 4, 5, 6, 7, 8]))
+    return np.searchsorted(below, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(float)
+
+
+def _draws(seq: np.ndarray, tree: int, seed: int, table: np.ndarray) -> np.ndarray:
+    """How often ``tree`` draws each row, looked up in ``table`` by ``seq`` only."""
     x = seq.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed * 1_000_003 + tree + 1)
     for _ in range(2):
         x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    below = np.cumsum(np.exp(-1) / np.cumprod([1, 1, 2, 3, 4, 5, 6, 7, 8]))
-    table = np.searchsorted(below, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(float)
     return table[(x >> np.uint64(48)).astype(np.int64)]
 
 
-def _sum_cells(batches: Iterator[pa.RecordBatch], cuts, trees, slot, n_trees, depth, seed, width) -> Iterator[pa.RecordBatch]:
+def _sum_cells(
+    batches: Iterator[pa.RecordBatch], cuts, trees, slot, n_trees, depth, seed, width, task
+) -> Iterator[pa.RecordBatch]:
     """Rows drawn and their label sums for each tree, open node and feature value.
 
     A cell is a node's slot times ``width`` plus a column: 0 for all rows of the node, then
@@ -116,33 +122,51 @@ def _sum_cells(batches: Iterator[pa.RecordBatch], cuts, trees, slot, n_trees, de
     column = np.concatenate([*columns, rows.feature + (1 + len(cuts) * MAX_CUTS)])
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    reached = rows.nodes(trees, np.arange(n_trees), depth)
+    # Columns with more rows than a tree may have nodes are summed in full tables, the others in order of nodes.
+    often = np.bincount(column, minlength=width) > 1 << depth
+    places, full, common = np.cumsum(often) - 1, np.flatnonzero(often), often[column]
+    blocks = []
+    for start in range(0, rows.size if len(full) else 0, SUM_ROWS):
+        # A block is small enough for a processor's cache.
+        mine = np.flatnonzero(common & (row >= start) & (row < start + SUM_ROWS))
+        mine = mine[np.argsort(row[mine], kind="stable")]
+        blocks.append((slice(start, start + SUM_ROWS), row[mine] - start, places[column[mine]]))
+    row, column = row[~common], column[~common]
+    reached, table = rows.nodes(trees, np.arange(n_trees), depth), _draw_table()
     for tree in range(n_trees):
-        at, n = slot[reached[tree]].astype(np.int64), _draws(seq, tree, seed)
-        live = ((at >= 0) & (n > 0))[row]
-        r = row[live]
-        if not len(r):
+        at = slot[reached[tree]].astype(np.int64)
+        n = np.where(at >= 0, _draws(seq, tree, seed, table), 0)
+        if not n.any():
             continue
-        cell = at[r] * width + column[live]
-        size = (int(at.max()) + 1) * width
-        if size > 4 * len(cell):
+        at, total = np.maximum(at, 0), n * label
+        slots = int(at.max()) + 1
+        found = []
+        if blocks:
+            counts, totals = np.zeros((2, slots * len(full)))
+            for block, of, place in blocks:
+                cell = (at[block] * len(full))[of] + place
+                counts += np.bincount(cell, n[block][of], len(counts))
+                totals += np.bincount(cell, total[block][of], len(counts))
+            cells = np.flatnonzero(counts)
+            found.append((cells // len(full) * width + full[cells % len(full)], counts[cells], totals[cells]))
+        r = np.flatnonzero(n[row])
+        if len(r):
+            r, of = row[r], column[r]
             # Columns are in order, so ordering the few slots brings equal cells together.
-            order = np.argsort(at[r].astype(np.min_scalar_type(at.max())), kind="stable")
-            r, cell = r[order], cell[order]
+            order = np.argsort(at[r].astype(np.min_scalar_type(slots)), kind="stable")
+            r, cell = r[order], (at[r] * width + of)[order]
             starts = np.diff(cell, prepend=-1) != 0
-            cells, cell = cell[starts], np.cumsum(starts) - 1
-            count, total = np.bincount(cell, n[r]), np.bincount(cell, (n * label)[r])
-        else:
-            count, total = np.bincount(cell, n[r]), np.bincount(cell, (n * label)[r])
-            cells = np.flatnonzero(count)
-            count, total = count[cells], total[cells]
-        parts = np.arange(0, at.max() + 1, PART_NODES)
-        edges = np.searchsorted(cells, [*(parts * width), size])
-        out = [
-            (tree, p, TaskContext.get().partitionId(), *(x[a:b].tobytes() for x in (cells, count, total)))
-            for p, (a, b) in enumerate(zip(edges, edges[1:]))
-            if b > a
-        ]
+            place = np.cumsum(starts) - 1
+            found.append((cell[starts], np.bincount(place, n[r]), np.bincount(place, total[r])))
+        parts = np.arange(0, slots, PART_NODES)
+        out = []
+        for cells, *sums in found:
+            edges = np.searchsorted(cells, [*(parts * width), slots * width])
+            out += [
+                (tree, p, task, *(x[a:b].tobytes() for x in (cells, *sums)))
+                for p, (a, b) in enumerate(zip(edges, edges[1:]))
+                if b > a
+            ]
         kinds = [pa.int32()] * 3 + [pa.binary()] * 3
         names = ["tree", "part", "task", "cells", "n", "total"]
         yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*out), kinds)], names)
@@ -154,8 +178,15 @@ def _best_splits(sums: pa.Table, n_numeric: int, width: int, min_leaf: int) -> p
     cells, n, total = (
         np.frombuffer(b"".join(sums.column(c).to_pylist()), kind) for c, kind in (("cells", np.int64), ("n", float), ("total", float))
     )
-    cells, at = np.unique(cells, return_inverse=True)
-    n, total = np.bincount(at, n), np.bincount(at, total)
+    first = cells.min() // width * width
+    if cells.max() - first < 4 * len(cells):
+        at = cells - first
+        n, total = np.bincount(at, n), np.bincount(at, total)
+        at = np.flatnonzero(n)
+        cells, n, total = at + first, n[at], total[at]
+    else:
+        cells, at = np.unique(cells, return_inverse=True)
+        n, total = np.bincount(at, n), np.bincount(at, total)
     found = best_splits(*np.divmod(cells, width), n, total, n_numeric, min_leaf)
     tree = np.full(len(found["slot"]), sums.column("tree")[0].as_py(), np.int32)
     return pa.table({"tree": tree} | found)
@@ -305,7 +336,7 @@ def grow_forest(
         slot[open_nodes] = np.arange(len(open_nodes)) - first[trees["tree"][open_nodes]]
 
         def sum_cells(batches, grown=trees, slot=slot, level=level):
-            return _sum_cells(batches, cuts, grown, slot, n_trees, level, seed, width)
+            return _sum_cells(batches, cuts, grown, slot, n_trees, level, seed, width, TaskContext.get().partitionId())
 
         def split(sums):
             return _best_splits(sums, len(cuts), width, min_leaf)
