@@ -19,7 +19,7 @@ from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.ml.forest import MAX_CUTS, Rows, TreesModel, best_splits, new_trees, numeric_cuts, split_nodes
+from hirescope.ml.forest import LEAF, MAX_CUTS, Rows, TreesModel, best_splits, new_trees, numeric_cuts, split_nodes
 
 # The functions below travel to the Python workers with the job.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,34 +31,55 @@ CODES = MAX_CUTS + 1
 
 
 def _pack(batches: Iterator[pa.RecordBatch], cuts: list[list[float]]) -> Iterator[pa.RecordBatch]:
-    """The rows of a task as one block: their features, and how far each label is from its prediction, so far 0."""
+    """The rows of a task as one block: their features, and how far each label is from its prediction, so far 0.
+
+    Indicators are in the order of features, so the rows that have one of them lie together.
+    """
     table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
     if table is None or table.num_rows == 0:
         return
     rows = Rows.read(table.column("features").combine_chunks(), cuts)
-    block = rows.size, rows.codes, rows.row.astype(np.int32), rows.feature.astype(np.int32), table.column("label").to_numpy()
-    yield pa.RecordBatch.from_pydict({"block": [pickle.dumps(block)]})
-
-
-def _stored(block: tuple, trees: dict[str, np.ndarray], roots: np.ndarray, depth: int) -> tuple:
-    """``block`` with the predictions of the trees at ``roots`` taken off its errors."""
-    *rows, error = block
-    return *rows, error - trees["value"][Rows(*rows).nodes(trees, roots, depth)].sum(axis=0)
+    order = np.argsort(rows.feature, kind="stable")
+    row, feature = rows.row[order].astype(np.int32), rows.feature[order].astype(np.int32)
+    yield pa.RecordBatch.from_pydict({"block": [pickle.dumps((rows.size, rows.codes, row, feature, table.column("label").to_numpy()))]})
+
+
+def _reached(rows: Rows, tree: dict[str, np.ndarray]) -> np.ndarray:
+    """The node of ``tree`` that each row reaches. Only rows that have the feature of a split are looked up."""
+    at = np.zeros(rows.size, np.int32)
+    # A node is numbered after the one it was split from.
+    for node in np.flatnonzero(tree["cut"] != LEAF):
+        feature = tree["feature"][node]
+        if feature < len(rows.codes):
+            right = rows.codes[feature] > tree["cut"][node]
+        else:
+            right = np.zeros(rows.size, bool)
+            right[rows.row[slice(*np.searchsorted(rows.feature, np.array([feature, feature + 1], np.int32)))]] = True
+        at = np.where(at == node, tree["left"][node].astype(np.int32) + right, at)
+    return at
+
+
+def _stored(block: tuple, trees: list[dict[str, np.ndarray]]) -> tuple:
+    """``block`` with the predictions of ``trees`` taken off its errors."""
+    *features, error = block
+    rows, predicted = Rows(*features), np.zeros(len(error))
+    for tree in trees:
+        predicted += tree["value"][_reached(rows, tree)]
+    return *features, error - predicted
 
 
 def _sum_errors(
-    block: tuple, trees: dict[str, np.ndarray], roots: np.ndarray, depth: int, first: int, nodes: int, width: int
+    block: tuple, trees: list[dict[str, np.ndarray]], tree: dict[str, np.ndarray], first: int, nodes: int, width: int
 ) -> np.ndarray:
-    """The number of rows and their summed errors, by node, ``nodes`` from ``first`` on, and by cell of its features.
+    """The number of rows and their summed errors, by node of ``tree``, ``nodes`` from ``first`` on, and by cell of its features.
 
-    The last of ``roots`` is that of the growing tree; the trees before it aren't stored in ``block`` yet.
+    ``trees`` are those before it that aren't stored in ``block`` yet.
     """
-    *rows, error = block
-    rows = Rows(*rows)
-    reached = rows.nodes(trees, roots, depth)
-    error = error - trees["value"][reached[:-1]].sum(axis=0)
+    *features, error = _stored(block, trees)
+    rows = Rows(*features)
+    reached = _reached(rows, tree)
     # Rows that came to rest before this level go to one more node, which is left out.
-    at = np.where(reached[-1] >= first, reached[-1] - first, nodes).astype(np.int64)
+    at = np.where(reached >= first, reached - first, nodes).astype(np.int64)
     indicators = 1 + len(rows.codes) * CODES
     sums = np.zeros((2, nodes + 1, width))
 
@@ -91,25 +112,36 @@ class BoostedModel(TreesModel):
 
 
 def _grow_tree(
-    blocks: RDD, trees: dict[str, np.ndarray], roots: np.ndarray, depth: int, n_numeric: int, width: int, min_leaf: int
+    blocks: RDD, trees: list[dict[str, np.ndarray]], depth: int, n_numeric: int, width: int, min_leaf: int
 ) -> dict[str, np.ndarray]:
-    """``trees`` with the last of ``roots`` grown to a tree of the errors that the others leave."""
-    node = roots[-1:]
+    """A tree of the errors that ``trees`` leave in ``blocks``."""
+    tree = new_trees(1)
+    node = np.zeros(1, int)
     for level in range(depth):
 
-        def sum_errors(block, trees=trees, node=node):
-            return _sum_errors(block, trees, roots, depth, node[0], len(node), width)
+        def sum_errors(block, tree=tree, node=node):
+            return _sum_errors(block, trees, tree, node[0], len(node), width)
 
         n, total = sum(blocks.map(sum_errors).collect())
         slot, column = np.nonzero(n)
         found = best_splits(slot, column, n[slot, column], total[slot, column], n_numeric, min_leaf)
         if level == 0:
-            trees["value"][node] = found["total"] / found["n"]
+            tree["value"][node] = found["total"] / found["n"]
         gains = found["gain"] > 0
         if not gains.any():
             break
-        trees, node, _ = split_nodes(trees, node[found["slot"][gains]], {c: x[gains] for c, x in found.items()})
-    return trees
+        tree, node, _ = split_nodes(tree, node[found["slot"][gains]], {c: x[gains] for c, x in found.items()})
+    return tree
+
+
+def _joined(trees: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    """All ``trees`` numbered together, the roots first."""
+    out, n = [], len(trees)
+    for number, tree in enumerate(trees):
+        place = np.append(number, n + np.arange(len(tree["left"]) - 1))
+        n += len(place) - 1
+        out.append(tree | {"tree": np.full(len(place), number), "left": place[tree["left"]]})
+    return {name: np.concatenate([t[name][:1] for t in out] + [t[name][1:] for t in out]) for name in out[0]}
 
 
 def grow_boosting(
@@ -129,27 +161,27 @@ def grow_boosting(
     packed = data.mapInArrow(lambda batches: _pack(batches, cuts), "block binary")
     blocks = packed.rdd.map(lambda r: pickle.loads(r.block)).persist(StorageLevel.MEMORY_AND_DISK)
     held = [blocks]
-    trees, stored = new_trees(n_trees), 0
+    trees, recent = [], []
     try:
         for number in range(n_trees):
-            if number - stored == STORED_ROUNDS:
-                done = np.arange(stored, number)
+            if len(recent) == STORED_ROUNDS:
 
-                def store(block, trees=trees, done=done):
-                    return _stored(block, trees, done, depth)
+                def store(block, done=recent):
+                    return _stored(block, done)
 
-                blocks, stored = blocks.map(store).persist(StorageLevel.MEMORY_AND_DISK), number
+                blocks, recent = blocks.map(store).persist(StorageLevel.MEMORY_AND_DISK), []
                 held.append(blocks)
-            trees = _grow_tree(blocks, trees, np.arange(stored, number + 1), depth, len(cuts), width, min_leaf)
+            tree = _grow_tree(blocks, recent, depth, len(cuts), width, min_leaf)
             slope = 2.0 if number else 1.0
-            own = trees["tree"] == number
-            trees["value"][own] *= slope * rate if number else 1.0
-            trees["gain"][own] *= slope**2
-            if len(held) > 1 and number == stored:
+            tree["value"] *= slope * rate if number else 1.0
+            tree["gain"] *= slope**2
+            trees.append(tree)
+            if len(held) > 1 and not recent:
                 held.pop(0).unpersist()
+            recent = [*recent, tree]
     finally:
         for kept in held:
             kept.unpersist()
-    trees["value"][trees["tree"] == 0] += middle
-    values = {name: x.tolist() for name, x in trees.items()}
+    trees[0]["value"] += middle
+    values = {name: x.tolist() for name, x in _joined(trees).items()}
     return BoostedModel()._set(size=n_features, depth=depth, cuts=cuts, trees=values)
