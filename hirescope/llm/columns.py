@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 PACKAGE = pathlib.Path(__file__).resolve().parents[1]
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 4_000_000
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 

@@ -31,9 +31,9 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 MAX_REMEMBERED = 100_000
 # Characters of new words whose tables are filled together.
-BLOCK_CHARS = 250_000
+BLOCK_CHARS = 60_000
 # Characters of texts split into words at a time: as words they take many times that.
-HELD_CHARS = 1_000_000
+HELD_CHARS = 250_000
 NEIGHBOUR_SLOTS = 1 << 20
 
 

@@ -10,12 +10,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
 import corpus_pipeline
 from hirescope.llm import decontamination, exact_dedup, line_dedup, near_dedup, passage_dedup, secret_scan, toxicity
 from hirescope.llm.catalog import tokenizer_file
+from hirescope.llm.columns import slices
 from hirescope.llm.components import connected_components
 from hirescope.llm.language_id import fit_trigrams, identify_languages
 from hirescope.llm.piece_codec import PieceCodec, piece_digests
@@ -410,3 +412,11 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, data_root):
     encoded = corpus_pipeline.run(spark, folder)
     assert encoded.count() > 0.6 * docs.count()
     assert encoded.filter("size(ids) <> n_tokens or sha2(array_join(cast(ids as array<string>), ','), 256) <> ids_sha256").count() == 0
+
+
+def test_a_task_takes_few_texts_at_a_time():
+    """As Python objects, texts take several times their size."""
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(120)), "text": ["x" * 100_000] * 120})
+    parts = list(slices([batch]))
+    assert [i for p in parts for i in p.column("doc_id").to_pylist()] == list(range(120))
+    assert max(p.num_rows for p in parts) * 100_000 <= 5_000_000
